@@ -194,17 +194,25 @@ def quarantine_files(scanned: DataFrame) -> DataFrame:
                     "bad_lines", "first_bad_line"))
 
 
-def select_record_files(lines: DataFrame) -> DataFrame:
+def select_record_files(lines: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """One row per data file with whether it survives the base-name rule.
 
     Within one ``source_year``, files with an equal base name keep only the
     greatest path.  Returns file_path, source_year, base_name, kept, collisions.
-    Works on the per-file table (one row per file), not on lines.
+    Works on the per-file table (one row per file), not on lines.  ``seen``
+    (file_path, source_year) lists files handled earlier (for example by earlier
+    micro-batches): they are not returned again but still compete for the name.
     """
     files = (lines.where(is_data_file(F.col("file_path")))
-             .select("file_path", "source_year").distinct()
-             .withColumn("base_name", base_name(F.col("file_path"))))
-    per_name = (files.groupBy("source_year", "base_name")
+             .select("file_path", "source_year").distinct())
+    if seen is not None:
+        files = files.join(seen.select("file_path"), "file_path", "left_anti")
+        pool = files.unionByName(seen.select("file_path", "source_year"))
+    else:
+        pool = files
+    files = files.withColumn("base_name", base_name(F.col("file_path")))
+    per_name = (pool.withColumn("base_name", base_name(F.col("file_path")))
+                .groupBy("source_year", "base_name")
                 .agg(F.max("file_path").alias("winner"), F.count(F.lit(1)).alias("collisions")))
     return (files.join(per_name, ["source_year", "base_name"])
             .select("file_path", "source_year", "base_name",

@@ -14,18 +14,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, filter_residential,
                                           filter_sale_records, parse_sales, parse_sales_raw,
                                           quarantine_files, scan_records, select_record_files,
                                           union_batches, with_fingerprint)
-from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS
+from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS, TARGET_SCHEMA
 from parcelflow.sources.archives import expand_archives, member_lines, select_data_files
 from parcelflow.sources.target import SalesTarget
 from parcelflow.sources.yearly import scan_yearly_parquet, write_yearly_parquet
 from parcelflow.workspace import cut_lineage
 
 
+# Inserted rows as staged before an append: target columns and the source year.
+NEW_ROW_SCHEMA = T.StructType(TARGET_SCHEMA.fields
+                              + [T.StructField("source_year", T.IntegerType())])
+
+
 @dataclass
 class LoadResult:
     inserted: DataFrame        # target columns + source_year, as appended
@@ -83,7 +89,7 @@ def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: S
     staged_path = f"{run_dir}/{step}-new-rows"
     new_rows(batch, target.ids()).select(*TARGET_COLUMNS, "source_year") \
         .write.mode("errorifexists").parquet(staged_path)
-    inserted = spark.read.parquet(staged_path)
+    inserted = spark.read.schema(NEW_ROW_SCHEMA).parquet(staged_path)
     committed = None
     if inserted.limit(1).count() > 0:
         committed, _ = target.append(inserted, step)
@@ -120,7 +126,7 @@ def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: S
         staged_path = f"{run_dir}/{step}-new-rows"
         merge_insert_only(target.read(), rows).select(*TARGET_COLUMNS) \
             .write.mode("errorifexists").parquet(staged_path)
-        batch, _ = target.append(spark.read.parquet(staged_path), step)
+        batch, _ = target.append(spark.read.schema(TARGET_SCHEMA).parquet(staged_path), step)
         batches.append(batch)
     return batches
 

@@ -521,3 +521,30 @@ def incremental_stage_upsert(spark: SparkSession, d: str) -> DataFrame:
     new = res.inserted.select(*TARGET_COLUMNS)
     out = upsert_staged(spark, location, target.read(), new, f"{run}/upsert-1")
     return out.select(*[c for c in out.columns if c not in ("sale_key", "bucket")])
+
+
+# --------------------------------------------------------------- streaming
+
+def _line_stream(spark, d):
+    """record_lines read as a stream of Parquet files (whole record files per file)."""
+    from parcelflow.schemas import RECORD_LINE_SCHEMA
+    return (spark.readStream.schema(RECORD_LINE_SCHEMA)
+            .option("pathGlobFilter", "record_lines.parquet").parquet(d))
+
+
+def stream_record_ingest(spark: SparkSession, d: str) -> DataFrame:
+    from parcelflow.streaming.record_stream import RecordStreamLoader, start
+    run = new_run_dir(spark, "stream-ingest")
+    loader = RecordStreamLoader(_target(spark, d, run), f"{run}/progress")
+    q = start(_line_stream(spark, d), loader, f"{run}/checkpoint")
+    q.awaitTermination()
+    return loader.inserted(spark)
+
+
+def stream_weekly_volume(spark: SparkSession, d: str) -> DataFrame:
+    from parcelflow.streaming.record_stream import WeeklyVolumeCounter, start
+    run = new_run_dir(spark, "stream-weekly")
+    counter = WeeklyVolumeCounter(f"{run}/progress")
+    q = start(_line_stream(spark, d), counter, f"{run}/checkpoint")
+    q.awaitTermination()
+    return counter.totals(spark)
