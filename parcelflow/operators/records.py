@@ -8,7 +8,7 @@ runs inside whole-stage code generation; no Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.dates import guard_range, parse_compact_date, parse_compact_datetime
@@ -176,54 +176,60 @@ def quarantine_rows(scanned: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def quarantine_files(scanned: DataFrame) -> DataFrame:
-    """Files to reject whole: any invalid UTF-8 line or any short sale record.
+def file_table(scanned: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """One row per data file with its selection and quarantine verdicts.
 
-    Aggregates the per-line flags per file (partial aggregation, so a file with
-    many lines costs one row per map task before the shuffle).
-    """
-    bad = quarantine_rows(scanned)
-    return (bad.groupBy("file_path")
-            .agg(F.max("source_year").alias("source_year"),
-                 F.max(F.col("reason") == INVALID_UTF8).alias("any_invalid"),
-                 F.count(F.lit(1)).alias("bad_lines"),
-                 F.min("line_no").alias("first_bad_line"))
-            .select("file_path", "source_year",
-                    F.when(F.col("any_invalid"), INVALID_UTF8).otherwise(SHORT_RECORD)
-                    .alias("reason"),
-                    "bad_lines", "first_bad_line"))
-
-
-def select_record_files(lines: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-    """One row per data file with whether it survives the base-name rule.
-
-    Within one ``source_year``, files with an equal base name keep only the
-    greatest path.  Returns file_path, source_year, base_name, kept, collisions.
-    Works on the per-file table (one row per file), not on lines.  ``seen``
-    (file_path, source_year) lists files handled earlier (for example by earlier
-    micro-batches): they are not returned again but still compete for the name.
+    Columns: file_path, source_year, base_name, kept (survives the base-name
+    rule: within one ``source_year`` only the greatest path of a base name),
+    collisions (data files of that year and base name), reason (NULL, or why
+    the file is rejected whole), bad_lines, first_bad_line.
+
+    The per-line flags are reduced to one row per file by a single partial
+    aggregate, so the lines are read once and never shuffled for it; the
+    base-name rule then runs over the (much smaller) file table.  ``seen``
+    (file_path, source_year) lists files handled earlier, for example by
+    earlier micro-batches: they compete for their name but are not returned.
     """
-    files = (lines.where(is_data_file(F.col("file_path")))
-             .select("file_path", "source_year").distinct())
+    reason = line_offence(F.col("valid_utf8"), F.col("fields"))
+    files = (scanned.where(is_data_file(F.col("file_path")))
+             .withColumn("_reason", reason)
+             .groupBy("file_path")
+             .agg(F.max("source_year").alias("source_year"),
+                  F.max(F.col("_reason") == INVALID_UTF8).alias("_invalid"),
+                  F.count("_reason").alias("bad_lines"),
+                  F.min(F.when(F.col("_reason").isNotNull(), F.col("line_no")))
+                  .alias("first_bad_line"))
+             .withColumn("_new", F.lit(True)))
+    pool = files
     if seen is not None:
         files = files.join(seen.select("file_path"), "file_path", "left_anti")
-        pool = files.unionByName(seen.select("file_path", "source_year"))
-    else:
-        pool = files
-    files = files.withColumn("base_name", base_name(F.col("file_path")))
-    per_name = (pool.withColumn("base_name", base_name(F.col("file_path")))
-                .groupBy("source_year", "base_name")
-                .agg(F.max("file_path").alias("winner"), F.count(F.lit(1)).alias("collisions")))
-    return (files.join(per_name, ["source_year", "base_name"])
-            .select("file_path", "source_year", "base_name",
-                    (F.col("file_path") == F.col("winner")).alias("kept"), "collisions"))
-
-
-def accepted_files(lines: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Data files kept by the base-name rule and not rejected by quarantine."""
-    kept = select_record_files(lines).where("kept").select("file_path", "source_year")
-    rejected = quarantine_files(scanned).select("file_path")
-    return kept.join(rejected, "file_path", "left_anti")
+        old = seen.select("file_path", "source_year", F.lit(None).cast("boolean").alias("_invalid"),
+                          F.lit(0).cast("bigint").alias("bad_lines"),
+                          F.lit(None).cast("int").alias("first_bad_line"),
+                          F.lit(False).alias("_new"))
+        pool = files.unionByName(old)
+    w = Window.partitionBy("source_year", "base_name")
+    ranked = (pool.withColumn("base_name", base_name(F.col("file_path")))
+              .withColumn("_winner", F.max("file_path").over(w))
+              .withColumn("collisions", F.count(F.lit(1)).over(w)))
+    return ranked.where("_new").select(
+        "file_path", "source_year", "base_name",
+        (F.col("file_path") == F.col("_winner")).alias("kept"), "collisions",
+        F.when(F.col("bad_lines") > 0,
+               F.when(F.col("_invalid"), INVALID_UTF8).otherwise(SHORT_RECORD)).alias("reason"),
+        "bad_lines", "first_bad_line")
+
+
+def quarantine_files(scanned: DataFrame) -> DataFrame:
+    """Files to reject whole: any invalid UTF-8 line or any short sale record."""
+    return (file_table(scanned).where(F.col("reason").isNotNull())
+            .select("file_path", "source_year", "reason", "bad_lines", "first_bad_line"))
+
+
+def select_record_files(scanned: DataFrame) -> DataFrame:
+    """Data files with the base-name verdict (file_path, source_year, base_name, kept, collisions)."""
+    return file_table(scanned).select("file_path", "source_year", "base_name", "kept",
+                                      "collisions")
 
 
 def union_batches(scanned: DataFrame, files: DataFrame) -> DataFrame:

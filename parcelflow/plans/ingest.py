@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, filter_residential,
-                                          filter_sale_records, parse_sales, parse_sales_raw,
-                                          quarantine_files, scan_records, select_record_files,
-                                          union_batches, with_fingerprint)
+from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, file_table,
+                                          filter_residential, filter_sale_records, parse_sales,
+                                          parse_sales_raw, scan_records, union_batches,
+                                          with_fingerprint)
 from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS, TARGET_SCHEMA
 from parcelflow.sources.archives import expand_archives, member_lines, select_data_files
 from parcelflow.sources.target import SalesTarget
@@ -61,6 +61,20 @@ def merge_insert_only(target_rows: DataFrame, batch: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- record files
 
+def split_files(scanned: DataFrame, seen: DataFrame | None = None) -> tuple[DataFrame,
+                                                                          DataFrame]:
+    """(accepted files, rejected files) of scanned record-file lines.
+
+    Accepted: kept by the base-name rule and free of offending lines.
+    Rejected: kept by the base-name rule but rejected whole, with the reason.
+    """
+    files = file_table(scanned, seen).where("kept")
+    accepted = files.where(F.col("reason").isNull()).select("file_path", "source_year")
+    rejected = files.where(F.col("reason").isNotNull()).select("file_path", "source_year",
+                                                               "reason")
+    return accepted, rejected
+
+
 def record_file_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed rows with source_year, rejected files) for loose record-file lines.
 
@@ -68,12 +82,8 @@ def record_file_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     invalid UTF-8 line or a short sale record.
     """
     scanned = scan_records(lines)
-    kept = select_record_files(lines).where("kept").select("file_path", "source_year")
-    rejected = (quarantine_files(scanned).join(kept.select("file_path"), "file_path", "left_semi")
-                .select("file_path", "source_year", "reason"))
-    accepted = kept.join(rejected.select("file_path"), "file_path", "left_anti")
-    parsed = union_batches(scanned, accepted)
-    return parsed, rejected
+    accepted, rejected = split_files(scanned)
+    return union_batches(scanned, accepted), rejected
 
 
 def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: SalesTarget,

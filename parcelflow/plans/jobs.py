@@ -222,17 +222,15 @@ def union_batches(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_counts(spark: SparkSession, d: str) -> DataFrame:
-    lines = _lines(spark, d)
-    scanned = R.scan_records(lines)
-    files = R.select_record_files(lines)
-    rejected = R.quarantine_files(scanned).select("file_path", F.lit(True).alias("_rej"))
-    per_file = files.join(rejected, "file_path", "left")
-    parsed = _accepted_parsed(spark, d).groupBy("source_year").agg(
+    scanned = R.scan_records(_lines(spark, d))
+    files = R.file_table(scanned)
+    accepted = files.where(F.col("kept") & F.col("reason").isNull())
+    parsed = R.union_batches(scanned, accepted).groupBy("source_year").agg(
         F.count(F.lit(1)).alias("records_saved"))
-    per_year = per_file.groupBy("source_year").agg(
+    per_year = files.groupBy("source_year").agg(
         F.count(F.lit(1)).alias("files_collected"),
         F.count_if(~F.col("kept")).alias("files_lost"),
-        F.count_if(F.col("kept") & F.coalesce(F.col("_rej"), F.lit(False))).alias("files_failed"))
+        F.count_if(F.col("kept") & F.col("reason").isNotNull()).alias("files_failed"))
     return per_year.join(parsed, "source_year", "left").select(
         "source_year", "files_collected", "files_lost", "files_failed",
         F.coalesce("records_saved", F.lit(0)).cast("bigint").alias("records_saved"))
@@ -485,9 +483,7 @@ def reconcile_counts(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "reconcile")
     lines = _lines(spark, d)
     scanned = R.scan_records(lines)
-    kept = R.select_record_files(lines).where("kept").select("file_path")
-    rejected = R.quarantine_files(scanned).join(kept, "file_path", "left_semi")
-    accepted = kept.join(rejected.select("file_path"), "file_path", "left_anti")
+    accepted, rejected = I.split_files(scanned)
     good_lines = scanned.join(accepted, "file_path", "left_semi")
     sale = R.filter_sale_records(good_lines)
     residential = R.filter_residential(sale)

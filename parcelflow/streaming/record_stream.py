@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelflow.operators.records import (quarantine_files, scan_records, select_record_files,
-                                          union_batches, with_fingerprint)
-from parcelflow.plans.ingest import NEW_ROW_SCHEMA, new_rows
+from parcelflow.operators.records import (file_table, scan_records, union_batches,
+                                          with_fingerprint)
+from parcelflow.plans.ingest import NEW_ROW_SCHEMA, new_rows, split_files
 from parcelflow.schemas import SALE_COLUMNS
 from parcelflow.sources.target import CommitLog, SalesTarget
 
@@ -51,14 +51,10 @@ def _seen_files(spark: SparkSession, log: CommitLog) -> DataFrame:
 
 def micro_batch_sales(lines: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed sales with source_year, files handled) for one micro-batch of whole files."""
-    files = select_record_files(lines, seen)
     scanned = scan_records(lines)
-    kept = files.where("kept").select("file_path", "source_year")
-    rejected = quarantine_files(scanned).join(kept.select("file_path"), "file_path",
-                                              "left_semi")
-    accepted = kept.join(rejected.select("file_path"), "file_path", "left_anti")
-    parsed = union_batches(scanned, accepted)
-    return parsed, files.select("file_path", "source_year")
+    accepted, _ = split_files(scanned, seen)
+    files = file_table(scanned, seen).select("file_path", "source_year")
+    return union_batches(scanned, accepted), files
 
 
 class RecordStreamLoader:

@@ -78,7 +78,7 @@ def test_quarantine_whole_files(spark):
 def test_base_name_rule(spark):
     files = {"2024/01/x.dat": [b"A"], "2024/02/x.dat": [b"A"], "2024/02/y.DAT": [b"A"]}
     sel = {r.file_path: (r.kept, r.collisions)
-           for r in R.select_record_files(lines_df(spark, files)).collect()}
+           for r in R.select_record_files(R.scan_records(lines_df(spark, files))).collect()}
     assert sel == {"2024/01/x.dat": (False, 2), "2024/02/x.dat": (True, 2),
                    "2024/02/y.DAT": (True, 1)}
 
