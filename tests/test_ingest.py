@@ -132,3 +132,78 @@ def test_merge_keeps_units_sharing_a_fingerprint(spark, small_dir):
     inserted = I.merge_insert_only(target.read(), batch)
     assert inserted.count() == 4
     assert set(r[0] for r in inserted.select("unique_row_id").collect()) == {"made-up-id"}
+
+
+def plain_archive_load(d: str, year: int | None = None) -> list[tuple]:
+    """The archive load computed in Python: expand, select, reject, parse, insert-only."""
+    import re as _re
+    arch = pq.read_table(f"{d}/sale_archives.parquet").to_pylist()
+    members = []
+
+    def walk(data, prefix, aid, yr):
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            for info in z.infolist():
+                if info.is_dir():
+                    continue
+                body = z.read(info)
+                path = prefix + info.filename
+                if info.filename.lower().endswith(".zip"):
+                    walk(body, path + "/", aid, yr)
+                else:
+                    members.append((aid, yr, path, body))
+
+    for a in arch:
+        if year is None or a["archive_year"] == year:
+            walk(a["content"], "", a["archive_id"], a["archive_year"])
+    winners = {}
+    for aid, yr, path, body in members:
+        if path.lower().endswith(".dat"):
+            key = (yr, path.rsplit("/", 1)[-1])
+            if key not in winners or path > winners[key][2]:
+                winners[key] = (aid, yr, path, body)
+    parsed = []
+    for aid, yr, path, body in winners.values():
+        try:
+            text = body.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        text = _re.sub(r"(\r\n|\r|\n)$", "", text)
+        fields = [P.strip(ln).split(";") for ln in _re.split(r"\r\n|\r|\n", text)]
+        if any(f[0] == "B" and len(f) < 19 for f in fields):
+            continue
+        for f in fields:
+            if P.is_residential(f):
+                p = P.parse_line(f)
+                parsed.append((P.fingerprint(p), yr, p))
+    loaded = set(pq.read_table(f"{d}/sale_history.parquet").column("unique_row_id").to_pylist())
+    first = {}
+    for fp, yr, _ in parsed:
+        first[fp] = min(first.get(fp, yr), yr)
+    return [(fp, *[p[c] for c in SALE_COLUMNS], yr) for fp, yr, p in parsed
+            if fp not in loaded and first[fp] == yr]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_archive_load_matches_plain_python(spark, data_root, which):
+    d = os.path.join(data_root, which)
+    target, run = _target(spark, d)
+    archives = spark.read.parquet(f"{d}/sale_archives.parquet")
+    res = I.ingest_archives(spark, archives, target, f"{run}/one", yearly_root=f"{run}/yearly")
+    assert_same_rows(rows_of(res.inserted, TARGET_COLUMNS + ["source_year"]),
+                     plain_archive_load(d))
+    again = I.ingest_archives(spark, archives, target, f"{run}/two")
+    assert again.inserted.count() == 0
+
+
+def test_reload_one_archive_year(spark, small_dir):
+    target, run = _target(spark, small_dir)
+    archives = spark.read.parquet(f"{small_dir}/sale_archives.parquet")
+    years = sorted(r[0] for r in archives.select("archive_year").distinct().collect())
+    y = years[-1]
+    res = I.reload_archive_year(spark, archives, y, target, f"{run}/r1", f"{run}/yearly")
+    assert_same_rows(rows_of(res.inserted, TARGET_COLUMNS + ["source_year"]),
+                     plain_archive_load(small_dir, y))
+    again = I.reload_archive_year(spark, archives, y, target, f"{run}/r2", f"{run}/yearly")
+    assert again.inserted.count() == 0
+    stored = spark.read.parquet(f"{run}/yearly").select("source_year").distinct().collect()
+    assert [r[0] for r in stored] == [y]
