@@ -44,7 +44,12 @@ def _memberships(nodes: DataFrame) -> DataFrame:
 
 
 def connected_labels(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Minimum node key of each node's component (node_key, label)."""
+    """Minimum node key of each node's component (node_key, label).
+
+    Labels only decrease, so a round changed something exactly when some
+    node's label dropped; that is counted on the checkpointed round result.
+    Rounds run until nothing changes (no round limit: the result is exact).
+    """
     members = cut_lineage(members)
     labels = cut_lineage(nodes.select("node_key", F.col("node_key").alias("label")))
     while True:
@@ -52,13 +57,11 @@ def connected_labels(members: DataFrame, nodes: DataFrame) -> DataFrame:
                      .groupBy("group_key").agg(F.min("label").alias("glabel")))
         via = (members.join(group_min, "group_key")
                .groupBy("node_key").agg(F.min("glabel").alias("vlabel")))
-        nxt = (labels.join(via, "node_key", "left")
-               .select("node_key", F.least("label", F.coalesce("vlabel", "label")).alias("label")))
-        nxt = cut_lineage(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node_key") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        nxt = cut_lineage(labels.join(via, "node_key", "left").select(
+            "node_key", F.least("label", F.coalesce("vlabel", "label")).alias("label"),
+            F.coalesce(F.col("vlabel") < F.col("label"), F.lit(False)).alias("_dropped")))
+        labels = nxt.select("node_key", "label")
+        if nxt.where("_dropped").limit(1).count() == 0:
             return labels
 
 

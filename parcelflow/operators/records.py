@@ -15,6 +15,8 @@ from parcelflow.functions.dates import guard_range, parse_compact_date, parse_co
 from parcelflow.functions.keys import row_fingerprint
 from parcelflow.functions.numbers import decimal_to_double, round_half_even_long
 from parcelflow.functions.text import clean_text, digits_only, strip_ws, upper_strip
+from parcelflow.operators.joins import lookup_join
+from parcelflow.workspace import cut_lineage
 from parcelflow.schemas import SALE_COLUMNS, RAW_SALE_COLUMNS
 
 # Number of fields a sale record needs (field 18 is the description).
@@ -232,14 +234,29 @@ def select_record_files(scanned: DataFrame) -> DataFrame:
                                       "collisions")
 
 
-def union_batches(scanned: DataFrame, files: DataFrame) -> DataFrame:
-    """Parse every residential sale line of the given files into one batch.
+def excluded_files(files: DataFrame) -> DataFrame:
+    """Paths of data files a load leaves out: lost to the base-name rule or rejected."""
+    return files.where(~F.col("kept") | F.col("reason").isNotNull()).select("file_path")
 
-    ``files`` holds the accepted file paths; repeated records in different
-    files or lines all stay.
+
+def good_lines(scanned: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Lines of data files that are not excluded.
+
+    The exclusion list (a small share of files) is computed once into the
+    shared checkpoint folder, then anti-joined; it is broadcast only after its
+    size is checked, so the lines themselves are read twice but never shuffled.
+    """
+    lines = scanned.where(is_data_file(F.col("file_path")))
+    dropped = cut_lineage(excluded.select("file_path").distinct())
+    return lookup_join(lines, dropped, "file_path", "left_anti")
+
+
+def union_batches(scanned: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Parse every residential sale line of the data files not in ``excluded``.
+
+    Repeated records in different files or lines all stay.
     """
-    lines = scanned.join(files.select("file_path"), "file_path", "left_semi")
-    residential = filter_residential(filter_sale_records(lines))
+    residential = filter_residential(filter_sale_records(good_lines(scanned, excluded)))
     out = parse_sales(residential, keep=["line_id", "file_path", "source_year"])
     assert out.columns[3:] == SALE_COLUMNS
     return out

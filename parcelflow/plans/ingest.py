@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, file_table,
+from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, excluded_files, file_table,
                                           filter_residential, filter_sale_records, parse_sales,
                                           parse_sales_raw, scan_records, union_batches,
                                           with_fingerprint)
@@ -63,16 +63,15 @@ def merge_insert_only(target_rows: DataFrame, batch: DataFrame) -> DataFrame:
 
 def split_files(scanned: DataFrame, seen: DataFrame | None = None) -> tuple[DataFrame,
                                                                           DataFrame]:
-    """(accepted files, rejected files) of scanned record-file lines.
+    """(excluded file paths, rejected files) of scanned record-file lines.
 
-    Accepted: kept by the base-name rule and free of offending lines.
-    Rejected: kept by the base-name rule but rejected whole, with the reason.
+    Excluded: lost to the base-name rule or rejected whole.  Rejected: kept by
+    the base-name rule but rejected whole, with the reason.
     """
-    files = file_table(scanned, seen).where("kept")
-    accepted = files.where(F.col("reason").isNull()).select("file_path", "source_year")
-    rejected = files.where(F.col("reason").isNotNull()).select("file_path", "source_year",
-                                                               "reason")
-    return accepted, rejected
+    files = file_table(scanned, seen)
+    rejected = files.where(F.col("kept") & F.col("reason").isNotNull()).select(
+        "file_path", "source_year", "reason")
+    return excluded_files(files), rejected
 
 
 def record_file_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,16 +81,17 @@ def record_file_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     invalid UTF-8 line or a short sale record.
     """
     scanned = scan_records(lines)
-    accepted, rejected = split_files(scanned)
-    return union_batches(scanned, accepted), rejected
+    excluded, rejected = split_files(scanned)
+    return union_batches(scanned, excluded), rejected
 
 
 def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: SalesTarget,
           yearly_root: str | None, run_dir: str, step: str) -> LoadResult:
     yearly = None
     if yearly_root is not None:
-        yearly = write_yearly_parquet(parsed, yearly_root)
-        years = [r.source_year for r in parsed.select("source_year").distinct().collect()]
+        # The yearly datasets are the load's input from here on (as stored).
+        yearly = cut_lineage(write_yearly_parquet(parsed, yearly_root))
+        years = [r.source_year for r in yearly.select("source_year").collect()]
         source = scan_yearly_parquet(spark, yearly_root, years)
     else:
         source = parsed.select(*SALE_COLUMNS, "source_year")

@@ -137,10 +137,8 @@ def merge_insert_only(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "merge")
     target = _target(spark, d, run)
     scanned = _scanned(spark, d)
-    files = (R.quarantine_files(scanned).select("file_path"))
-    data_files = (scanned.where(R.is_data_file(F.col("file_path")))
-                  .select("file_path").distinct().join(files, "file_path", "left_anti"))
-    batch = R.with_fingerprint(R.union_batches(scanned, data_files).select(*SALE_COLUMNS))
+    rejected = R.quarantine_files(scanned).select("file_path")
+    batch = R.with_fingerprint(R.union_batches(scanned, rejected).select(*SALE_COLUMNS))
     staged_path = f"{run}/new-rows"
     I.merge_insert_only(target.read(), batch).write.parquet(staged_path)
     inserted = spark.read.parquet(staged_path)
@@ -224,8 +222,7 @@ def union_batches(spark: SparkSession, d: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, d: str) -> DataFrame:
     scanned = R.scan_records(_lines(spark, d))
     files = R.file_table(scanned)
-    accepted = files.where(F.col("kept") & F.col("reason").isNull())
-    parsed = R.union_batches(scanned, accepted).groupBy("source_year").agg(
+    parsed = R.union_batches(scanned, R.excluded_files(files)).groupBy("source_year").agg(
         F.count(F.lit(1)).alias("records_saved"))
     per_year = files.groupBy("source_year").agg(
         F.count(F.lit(1)).alias("files_collected"),
@@ -483,9 +480,8 @@ def reconcile_counts(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "reconcile")
     lines = _lines(spark, d)
     scanned = R.scan_records(lines)
-    accepted, rejected = I.split_files(scanned)
-    good_lines = scanned.join(accepted, "file_path", "left_semi")
-    sale = R.filter_sale_records(good_lines)
+    excluded, rejected = I.split_files(scanned)
+    sale = R.filter_sale_records(R.good_lines(scanned, excluded))
     residential = R.filter_residential(sale)
     target = _target(spark, d, run)
     before = target.read()

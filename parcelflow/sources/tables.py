@@ -11,13 +11,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large table arrives in many splits and is returned as it is.  A table
+    stored as very few Parquet row groups would otherwise be parsed and
+    pre-aggregated by one task; it is redistributed round-robin instead.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales target as earlier loads left it, read under the declared schema."""
-    return spark.read.schema(TARGET_SCHEMA).parquet(table_path(data_dir, "sale_history"))
+    return spread(spark.read.schema(TARGET_SCHEMA).parquet(table_path(data_dir, "sale_history")))
 
 
 def load_region_seed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

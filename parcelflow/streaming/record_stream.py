@@ -52,9 +52,11 @@ def _seen_files(spark: SparkSession, log: CommitLog) -> DataFrame:
 def micro_batch_sales(lines: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed sales with source_year, files handled) for one micro-batch of whole files."""
     scanned = scan_records(lines)
-    accepted, _ = split_files(scanned, seen)
+    excluded, _ = split_files(scanned, seen)
     files = file_table(scanned, seen).select("file_path", "source_year")
-    return union_batches(scanned, accepted), files
+    # Files handled by earlier micro-batches and delivered again add nothing.
+    again = seen.select("file_path")
+    return union_batches(scanned, excluded.unionByName(again)), files
 
 
 class RecordStreamLoader:
