@@ -7,4 +7,12 @@ WHERE property_id IS NOT NULL AND property_id <> ''
 QUALIFY row_number() OVER (PARTITION BY property_id
                            ORDER BY processed_datetime DESC NULLS LAST,
                                     contract_date DESC NULLS LAST,
-                                    unit_number DESC NULLS LAST, unique_row_id DESC) = 1
+                                    unit_number DESC NULLS LAST, unique_row_id DESC,
+                                    -- remaining ties: greater attribute values first
+                                    building_name DESC NULLS LAST, street_number DESC NULLS LAST,
+                                    street_name DESC NULLS LAST, suburb DESC NULLS LAST,
+                                    postcode DESC NULLS LAST, zoning DESC NULLS LAST,
+                                    property_category DESC NULLS LAST,
+                                    property_description DESC NULLS LAST,
+                                    area_type DESC NULLS LAST, land_area_sqm DESC NULLS LAST,
+                                    property_type DESC NULLS LAST) = 1

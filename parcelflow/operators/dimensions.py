@@ -118,7 +118,7 @@ def dim_property(staged: DataFrame) -> DataFrame:
     """Latest attributes per non-blank property identifier.
 
     Latest processing time wins (NULL last), then later contract date, greater
-    unit number, greater row id.  ``max`` over an ordering struct is a partial
+    unit number, greater row id; complete ties go to the greater attributes.  ``max`` over an ordering struct is a partial
     aggregate, so a property with very many rows is combined map-side.
     """
     best = F.max(F.struct(F.col("processed_datetime").alias("o1"),
