@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.functions.classify import property_type, property_type_flag
-from parcelflow.functions.dates import guard_range, parse_compact_date, parse_compact_datetime
-from parcelflow.functions.keys import surrogate_key
+from parcelflow.functions.dates import parse_compact_date, parse_compact_datetime
 from parcelflow.operators import analytics as A
 from parcelflow.operators import dimensions as D
 from parcelflow.operators import quality as Q
