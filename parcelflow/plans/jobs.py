@@ -37,7 +37,7 @@ from parcelflow.sources.tables import (load_region_seed as _load_seed, read_sale
 from parcelflow.sources.target import SalesTarget
 from parcelflow.sources.yearly import scan_yearly_parquet as _scan_yearly
 from parcelflow.sources.yearly import write_yearly_parquet as _write_yearly
-from parcelflow.workspace import new_run_dir
+from parcelflow.workspace import cut_lineage, new_run_dir
 
 # Defaults of the parameterised reports.
 GROWTH_START, GROWTH_END, GROWTH_TYPE, GROWTH_TOP = 2001, 2024, "UNIT/APARTMENT", 10
@@ -68,6 +68,11 @@ def _staged(spark, d):
     return S.stage_sales(_history(spark, d))
 
 
+def _staged_once(spark, d):
+    """Staged sales computed once into the shared folder, for jobs that read them repeatedly."""
+    return cut_lineage(_staged(spark, d))
+
+
 def _target(spark, d, run_dir) -> SalesTarget:
     """A target whose existing rows are the folder's sale history."""
     db = f"sales_{uuid.uuid4().hex[:8]}"
@@ -345,7 +350,7 @@ def qa_duplicate_sample(spark: SparkSession, d: str) -> DataFrame:
 
 
 def qa_report(spark: SparkSession, d: str) -> DataFrame:
-    return Q.qa_report(_staged(spark, d))
+    return Q.qa_report(_staged_once(spark, d))
 
 
 def classification_conflicts(spark: SparkSession, d: str) -> DataFrame:
@@ -366,14 +371,14 @@ def check_accepted_values(spark: SparkSession, d: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, d: str) -> DataFrame:
-    staged = _staged(spark, d)
+    staged = _staged_once(spark, d)
     locs = D.dim_location(staged, _seed(spark, d))
     return Q.check_relationships(locs, "postcode", staged, "postcode").select(
         "location_id", "postcode")
 
 
 def run_data_tests(spark: SparkSession, d: str) -> DataFrame:
-    staged = _staged(spark, d)
+    staged = _staged_once(spark, d)
     seed = _seed(spark, d)
     return Q.run_data_tests(staged, D.build_dim_dates(spark), D.dim_location(staged, seed), seed)
 
@@ -401,7 +406,7 @@ def suburb_price_growth(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_growth_suburbs(spark: SparkSession, d: str) -> DataFrame:
-    return A.top_growth_suburbs(_staged(spark, d), _seed(spark, d), GROWTH_START, GROWTH_END,
+    return A.top_growth_suburbs(_staged_once(spark, d), _seed(spark, d), GROWTH_START, GROWTH_END,
                                 GROWTH_TYPE, GROWTH_TOP)
 
 
@@ -438,11 +443,11 @@ def repeat_sales_index(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, d: str) -> DataFrame:
-    return A.price_outliers(_staged(spark, d))
+    return A.price_outliers(_staged_once(spark, d))
 
 
 def region_market_summary(spark: SparkSession, d: str) -> DataFrame:
-    return A.region_market_summary(_staged(spark, d), _seed(spark, d))
+    return A.region_market_summary(_staged_once(spark, d), _seed(spark, d))
 
 
 def metro_regional_growth(spark: SparkSession, d: str) -> DataFrame:
@@ -450,7 +455,7 @@ def metro_regional_growth(spark: SparkSession, d: str) -> DataFrame:
 
 
 def property_identity_clusters(spark: SparkSession, d: str) -> DataFrame:
-    return _clusters(_staged(spark, d))
+    return _clusters(_staged_once(spark, d))
 
 
 # ------------------------------------------------------------ whole chains
