@@ -97,6 +97,11 @@ def _accepted_parsed(spark, d):
 # ------------------------------------------------------------------ loading
 
 def ingest_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Load every yearly archive into the target: expand nested ZIPs, pick one record file per
+    base name and year, reject bad files whole, parse, and append rows whose fingerprint is
+    new (earliest archive year wins). Writes one Parquet dataset per archive year and the
+    rejected-file report.
+    """
     run = new_run_dir(spark, "ingest-archives")
     res = I.ingest_archives(spark, _archives(spark, d), _target(spark, d, run), run,
                             yearly_root=f"{run}/yearly")
@@ -105,6 +110,9 @@ def ingest_archives(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_record_files(spark: SparkSession, d: str) -> DataFrame:
+    """Load loose weekly record files into the target the same way: yearly datasets, rejected
+    files, and the new rows appended once.
+    """
     run = new_run_dir(spark, "ingest-records")
     res = I.ingest_record_files(spark, _lines(spark, d), _target(spark, d, run), run,
                                 yearly_root=f"{run}/yearly")
@@ -113,6 +121,9 @@ def ingest_record_files(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reload_archive_year(spark: SparkSession, d: str, year: int = RELOAD_YEAR) -> DataFrame:
+    """Reload one archive year: replace only that year's Parquet dataset and append its rows
+    whose fingerprint is new.
+    """
     run = new_run_dir(spark, "reload-archive-year")
     res = I.reload_archive_year(spark, _archives(spark, d), year, _target(spark, d, run), run,
                                 yearly_root=f"{run}/yearly")
@@ -121,6 +132,9 @@ def reload_archive_year(spark: SparkSession, d: str, year: int = RELOAD_YEAR) ->
 
 
 def export_year_csv(spark: SparkSession, d: str, year: int = EXPORT_YEAR) -> DataFrame:
+    """Turn one archive year's record files into a headed CSV of lightly parsed residential
+    sales; returns the rows read back.
+    """
     run = new_run_dir(spark, "export-year-csv")
     one = _archives(spark, d).where(F.col("archive_year") == year)
     parsed, _ = I.archive_batch(spark, one, run, raw=True)
@@ -131,6 +145,9 @@ def export_year_csv(spark: SparkSession, d: str, year: int = EXPORT_YEAR) -> Dat
 
 
 def ensure_sales_table(spark: SparkSession, d: str) -> DataFrame:
+    """Create the target's database and empty table when missing and return the target's rows
+    (the existing sale history is left untouched).
+    """
     run = new_run_dir(spark, "ensure-target")
     target = _target(spark, d, run)
     target.ensure(target.table.split(".")[0], target.table.split(".")[1])
@@ -138,6 +155,9 @@ def ensure_sales_table(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_insert_only(spark: SparkSession, d: str) -> DataFrame:
+    """Insert the parsed sales of all accepted record files as one batch, adding only rows
+    whose fingerprint the target lacks (units sharing a fingerprint all stay).
+    """
     run = new_run_dir(spark, "merge")
     target = _target(spark, d, run)
     scanned = _scanned(spark, d)
@@ -151,51 +171,67 @@ def merge_insert_only(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_yearly_parquet(spark: SparkSession, d: str) -> DataFrame:
+    """Write the loaded record files' parsed sales as one Parquet dataset per year and report
+    the rows stored per year.
+    """
     run = new_run_dir(spark, "yearly")
     return _write_yearly(_accepted_parsed(spark, d), f"{run}/yearly")
 
 
 def scan_yearly_parquet(spark: SparkSession, d: str,
                         years: tuple[int, ...] = YEARLY_SCAN_YEARS) -> DataFrame:
+    """Read chosen years of the yearly datasets back under the declared schema (other years are
+    pruned).
+    """
     run = new_run_dir(spark, "yearly-scan")
     _write_yearly(_accepted_parsed(spark, d), f"{run}/yearly")
     return _scan_yearly(spark, f"{run}/yearly", list(years))
 
 
 def export_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Write the loaded record files' parsed sales to a headed CSV folder and read it back."""
     run = new_run_dir(spark, "export-csv")
     _export_csv(_accepted_parsed(spark, d).select(*SALE_COLUMNS), f"{run}/csv")
     return read_csv(spark, f"{run}/csv", SALE_SCHEMA)
 
 
 def load_region_seed(spark: SparkSession, d: str) -> DataFrame:
+    """The postcode-to-region lookup with postcodes kept as text."""
     return _seed(spark, d)
 
 
 # ------------------------------------------------------------ record files
 
 def scan_records(spark: SparkSession, d: str) -> DataFrame:
+    """Raw record-file lines as fields, with a flag for lines that are not valid UTF-8."""
     return _scanned(spark, d).select("line_id", "file_path", "line_no", "valid_utf8", "fields")
 
 
 def filter_sale_records(spark: SparkSession, d: str) -> DataFrame:
+    """Only the sale records (record type B)."""
     return R.filter_sale_records(_scanned(spark, d)).select("line_id", "file_path", "line_no",
                                                             "fields")
 
 
 def filter_residential(spark: SparkSession, d: str) -> DataFrame:
+    """Only the sale records describing a residence or vacant land."""
     return _residential(spark, d).select("line_id", "file_path", "line_no", "fields")
 
 
 def parse_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Residential sale records typed into the seventeen sale columns, bad values as NULL."""
     return R.parse_sales(_residential(spark, d), keep=["line_id"])
 
 
 def parse_sales_raw(spark: SparkSession, d: str) -> DataFrame:
+    """Residential sale records with the light profile: raw text, numeric identifier, unrounded
+    numbers.
+    """
     return R.parse_sales_raw(_residential(spark, d), keep=["line_id"])
 
 
 def guard_date_range(spark: SparkSession, d: str) -> DataFrame:
+    """The three datetimes of each residential record, NULL outside the accepted range."""
     f = F.col("fields")
     unguarded = _residential(spark, d).select(
         "line_id",
@@ -206,24 +242,33 @@ def guard_date_range(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_files(spark: SparkSession, d: str) -> DataFrame:
+    """Record files to reject whole, with the reason and the offending lines' count and first
+    line.
+    """
     return R.quarantine_files(_scanned(spark, d))
 
 
 def quarantine_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Offending lines of record files, each with its reason (row-level rejection)."""
     return R.quarantine_rows(_scanned(spark, d)).select("line_id", "file_path", "line_no",
                                                         "reason")
 
 
 def row_fingerprint(spark: SparkSession, d: str) -> DataFrame:
+    """Each parsed sale's fingerprint."""
     return R.with_fingerprint(R.parse_sales(_residential(spark, d), keep=["line_id"])) \
         .select("line_id", "unique_row_id")
 
 
 def union_batches(spark: SparkSession, d: str) -> DataFrame:
+    """Parsed sales of every record file a load keeps, repeats kept."""
     return _accepted_parsed(spark, d)
 
 
 def ingest_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per source year: data files collected, lost to name collisions, rejected, and records
+    saved.
+    """
     scanned = R.scan_records(_lines(spark, d))
     files = R.file_table(scanned)
     parsed = R.union_batches(scanned, R.excluded_files(files)).groupBy("source_year").agg(
@@ -240,34 +285,45 @@ def ingest_counts(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- archives
 
 def expand_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Every file inside the yearly archives, nested ZIPs expanded."""
     return AR.expand_archives(_archives(spark, d))
 
 
 def select_data_files(spark: SparkSession, d: str) -> DataFrame:
+    """The record files chosen among archive members, one per base name and year, with
+    collision counts.
+    """
     return AR.select_data_files(AR.expand_archives(_archives(spark, d)))
 
 
 # ----------------------------------------------------------------- staging
 
 def stage_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Staged sales: re-issues and corrections resolved, text standardised, each property
+    classified; also registered as the view staged_sales.
+    """
     staged = _staged(spark, d)
     staged.createOrReplaceTempView("staged_sales")
     return staged
 
 
 def dedup_exact(spark: SparkSession, d: str) -> DataFrame:
+    """Target rows with exact re-issues collapsed."""
     return S.dedup_exact(_history(spark, d))
 
 
 def dedup_latest(spark: SparkSession, d: str) -> DataFrame:
+    """The newest version of each sale."""
     return S.dedup_latest(S.dedup_exact(_history(spark, d)))
 
 
 def standardize_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Target rows in the staged layout, row for row."""
     return S.standardize_sales(_history(spark, d))
 
 
 def classify_property_type(spark: SparkSession, d: str) -> DataFrame:
+    """Property type of each target row."""
     h = _history(spark, d)
     return h.select("unique_row_id", "section_no", "street_no", "property_category",
                     property_type(h.section_no, h.street_no, h.property_category)
@@ -275,6 +331,7 @@ def classify_property_type(spark: SparkSession, d: str) -> DataFrame:
 
 
 def classify_property_flag(spark: SparkSession, d: str) -> DataFrame:
+    """Category/address conflict flag of each target row."""
     h = _history(spark, d)
     return h.select("unique_row_id", "section_no", "street_no", "property_category",
                     property_type_flag(h.section_no, h.street_no, h.property_category)
@@ -284,14 +341,17 @@ def classify_property_flag(spark: SparkSession, d: str) -> DataFrame:
 # -------------------------------------------------------------- dimensions
 
 def dominant_region(spark: SparkSession, d: str) -> DataFrame:
+    """Each postcode's main in-state region."""
     return D.dominant_region(_seed(spark, d))
 
 
 def distinct_locations(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct postcode, suburb and council of staged sales."""
     return D.distinct_locations(_staged(spark, d))
 
 
 def location_surrogate_key(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct locations with their location key."""
     return D.location_key(D.distinct_locations(_staged(spark, d))).select(
         "postcode", "suburb", "lga_code", "location_id")
 
@@ -303,29 +363,37 @@ def _write_table(spark, df, label):
 
 
 def build_dim_location(spark: SparkSession, d: str) -> DataFrame:
+    """The location dimension, written as a table."""
     return _write_table(spark, D.dim_location(_staged(spark, d), _seed(spark, d)),
                         "dim-location")
 
 
 def fact_sales(spark: SparkSession, d: str) -> DataFrame:
+    """The sales fact table, written as a table."""
     return _write_table(spark, D.fact_sales(_staged(spark, d)), "fact-sales")
 
 
 def dim_property(spark: SparkSession, d: str) -> DataFrame:
+    """The property dimension (latest attributes per identifier), written as a table."""
     return _write_table(spark, D.dim_property(_staged(spark, d)), "dim-property")
 
 
 def dim_lga(spark: SparkSession, d: str) -> DataFrame:
+    """The council dimension with supplied names, written as a table."""
     return _write_table(spark, D.dim_lga(_staged(spark, d), read_table(spark, d, "lga_names")),
                         "dim-lga")
 
 
 def property_attribute_history(spark: SparkSession, d: str) -> DataFrame:
+    """Versioned property attributes with validity periods, written as a table."""
     return _write_table(spark, D.property_attribute_history(_staged(spark, d)),
                         "property-history")
 
 
 def materialize_models(spark: SparkSession, d: str) -> DataFrame:
+    """Staged sales as a view and both dimensions as tables; one row per model with its row
+    count.
+    """
     run = new_run_dir(spark, "models")
     _, counts = M.materialize_models(spark, _history(spark, d), _seed(spark, d), run)
     return counts
@@ -334,43 +402,53 @@ def materialize_models(spark: SparkSession, d: str) -> DataFrame:
 # ----------------------------------------------------------------- quality
 
 def qa_null_profile(spark: SparkSession, d: str) -> DataFrame:
+    """One row of null and mismatch counts over staged sales."""
     return Q.qa_null_profile(_staged(spark, d))
 
 
 def qa_type_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Staged sales per property type."""
     return Q.qa_type_distribution(_staged(spark, d))
 
 
 def qa_duplicate_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Property and contract-date pairs on more than one staged row."""
     return Q.qa_duplicate_keys(_staged(spark, d))
 
 
 def qa_duplicate_sample(spark: SparkSession, d: str) -> DataFrame:
+    """The twenty largest duplicate groups."""
     return Q.qa_duplicate_sample(Q.qa_duplicate_keys(_staged(spark, d)))
 
 
 def qa_report(spark: SparkSession, d: str) -> DataFrame:
+    """The quality report: profile, type distribution and duplicate sample."""
     return Q.qa_report(_staged_once(spark, d))
 
 
 def classification_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Staged sales whose category and address disagree, each kind marked."""
     return Q.classification_conflicts(_staged(spark, d))
 
 
 def check_not_null(spark: SparkSession, d: str) -> DataFrame:
+    """Staged rows without a sale price."""
     return Q.check_not_null(_staged(spark, d), "sale_price")
 
 
 def check_unique(spark: SparkSession, d: str) -> DataFrame:
+    """Staged fingerprints on more than one row."""
     return Q.check_unique(_staged(spark, d), "unique_row_id")
 
 
 def check_accepted_values(spark: SparkSession, d: str) -> DataFrame:
+    """Staged property types outside the declared list."""
     return Q.check_accepted_values(_staged(spark, d), "property_type",
                                    Q.DECLARED_PROPERTY_TYPES)
 
 
 def check_relationships(spark: SparkSession, d: str) -> DataFrame:
+    """Location postcodes without a staged sale."""
     staged = _staged_once(spark, d)
     locs = D.dim_location(staged, _seed(spark, d))
     return Q.check_relationships(locs, "postcode", staged, "postcode").select(
@@ -378,6 +456,7 @@ def check_relationships(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, d: str) -> DataFrame:
+    """The eighteen declared data tests with failures and status."""
     staged = _staged_once(spark, d)
     seed = _seed(spark, d)
     return Q.run_data_tests(staged, D.build_dim_dates(spark), D.dim_location(staged, seed), seed)
@@ -386,75 +465,93 @@ def run_data_tests(spark: SparkSession, d: str) -> DataFrame:
 # --------------------------------------------------------------- analytics
 
 def median_price_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Exact median price per year, property type and region."""
     return A.median_price_trend(_staged(spark, d), _seed(spark, d))
 
 
 def approx_median_price_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median price per year, property type and region (bounded memory per group)."""
     return A.approx_median_price_trend(_staged(spark, d), _seed(spark, d))
 
 
 def approx_distinct_properties(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct properties sold per year."""
     return A.approx_distinct_properties(_staged(spark, d))
 
 
 def zoning_price_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Exact median price per year and zoning."""
     return A.zoning_price_trend(_staged(spark, d))
 
 
 def suburb_price_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Year-on-year change of each suburb's median price and its median change."""
     return A.suburb_price_growth(_staged(spark, d))
 
 
 def top_growth_suburbs(spark: SparkSession, d: str) -> DataFrame:
+    """Top suburbs by unit median-price growth between two years, with their region."""
     return A.top_growth_suburbs(_staged_once(spark, d), _seed(spark, d), GROWTH_START, GROWTH_END,
                                 GROWTH_TYPE, GROWTH_TOP)
 
 
 def growth_leader_regions(spark: SparkSession, d: str) -> DataFrame:
+    """How the top-growing suburbs split between regions."""
     return A.growth_leader_regions(top_growth_suburbs(spark, d))
 
 
 def sales_volume(spark: SparkSession, d: str) -> DataFrame:
+    """Sales per quarter, property type and region."""
     return A.sales_volume(_staged(spark, d), _seed(spark, d))
 
 
 def seasonal_volume(spark: SparkSession, d: str) -> DataFrame:
+    """Sales per calendar month with peak months ranked."""
     return A.seasonal_volume(_staged(spark, d))
 
 
 def property_type_mix(spark: SparkSession, d: str) -> DataFrame:
+    """Count and share of each property type per year and region."""
     return A.property_type_mix(_staged(spark, d), _seed(spark, d))
 
 
 def flag_prevalence(spark: SparkSession, d: str) -> DataFrame:
+    """Count and share of each conflict flag."""
     return A.flag_prevalence(_staged(spark, d))
 
 
 def region_price_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Councils ranked by growth of mean and median price between two years."""
     return A.region_price_growth(_staged(spark, d), "lga_code", GROWTH_START, GROWTH_END)
 
 
 def repeat_sale_appreciation(spark: SparkSession, d: str) -> DataFrame:
+    """Price change between consecutive sales of one property and unit."""
     return A.repeat_sale_appreciation(_staged(spark, d))
 
 
 def repeat_sales_index(spark: SparkSession, d: str) -> DataFrame:
+    """Yearly repeat-sales price index per region."""
     return _rsi(_staged(spark, d), _seed(spark, d))
 
 
 def price_outliers(spark: SparkSession, d: str) -> DataFrame:
+    """Sales priced far from the median of similar sales."""
     return A.price_outliers(_staged_once(spark, d))
 
 
 def region_market_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Yearly market summary per region."""
     return A.region_market_summary(_staged_once(spark, d), _seed(spark, d))
 
 
 def metro_regional_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Yearly median growth of the two in-state regions by property type."""
     return A.metro_regional_growth(_staged(spark, d), _seed(spark, d))
 
 
 def property_identity_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Address records grouped into property clusters."""
     return _clusters(_staged_once(spark, d))
 
 
@@ -471,6 +568,9 @@ def _load_everything(spark, d, run):
 
 
 def full_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The whole chain: load record files, then archives, stage, build and store the models,
+    run the data tests and the quality report; returns the staged rows.
+    """
     run = new_run_dir(spark, "full-refresh")
     target, _, _ = _load_everything(spark, d, run)
     seed = _seed(spark, d)
@@ -481,6 +581,7 @@ def full_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Row counts across the load stages, from raw lines to staged sales."""
     run = new_run_dir(spark, "reconcile")
     lines = _lines(spark, d)
     scanned = R.scan_records(lines)
@@ -509,6 +610,9 @@ def reconcile_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_stage_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """A stored staged table brought up to date by upserting only the sale keys that newly
+    loaded rows touch.
+    """
     run = new_run_dir(spark, "incremental")
     target = _target(spark, d, run)
     location = f"{run}/staged_table"
@@ -529,6 +633,9 @@ def _line_stream(spark, d):
 
 
 def stream_record_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Record files loaded continuously with Structured Streaming, each new row appended
+    exactly once; returns the rows inserted.
+    """
     from parcelflow.streaming.record_stream import RecordStreamLoader, start
     run = new_run_dir(spark, "stream-ingest")
     loader = RecordStreamLoader(_target(spark, d, run), f"{run}/progress")
@@ -538,6 +645,7 @@ def stream_record_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_weekly_volume(spark: SparkSession, d: str) -> DataFrame:
+    """Continuously maintained record counts per processing week and council."""
     from parcelflow.streaming.record_stream import WeeklyVolumeCounter, start
     run = new_run_dir(spark, "stream-weekly")
     counter = WeeklyVolumeCounter(f"{run}/progress")
