@@ -24,6 +24,7 @@ from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS, TARGET_SCHEMA
 from parcelflow.sources.archives import expand_archives, member_lines, select_data_files
 from parcelflow.sources.target import SalesTarget
 from parcelflow.sources.yearly import scan_yearly_parquet, write_yearly_parquet
+from parcelflow.operators.joins import lookup_join
 from parcelflow.workspace import cut_lineage
 
 
@@ -40,23 +41,42 @@ class LoadResult:
     batch: str | None          # committed target batch, None when nothing was new
 
 
-def new_rows(batch: DataFrame, loaded_ids: DataFrame, year_col: str = "source_year") -> DataFrame:
+# Largest number of distinct batch fingerprints shipped to every task to pick
+# the already-loaded ones out of the target scan without shuffling the target.
+BATCH_ID_BROADCAST_LIMIT = 1_000_000
+
+
+def loaded_among(target_ids: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """Distinct fingerprints of ``batch_ids`` that occur in ``target_ids``.
+
+    A load is usually small next to the target, so the batch's distinct ids
+    are broadcast (after their count is checked) and the target's id column is
+    filtered map-side; only matches are shuffled.  A batch beyond the limit is
+    joined with a shuffle of the target's distinct ids instead.
+    """
+    batch_ids = cut_lineage(batch_ids.select("unique_row_id").distinct())
+    matches = lookup_join(target_ids.select("unique_row_id"), batch_ids, "unique_row_id",
+                          "left_semi", max_rows=BATCH_ID_BROADCAST_LIMIT)
+    return matches.distinct()
+
+
+def new_rows(batch: DataFrame, target_ids: DataFrame, year_col: str = "source_year") -> DataFrame:
     """Batch rows to insert: fingerprint not loaded, and from its earliest year in the batch.
 
-    Both sides are reduced to one row per fingerprint before they meet (partial
-    aggregates), so a fingerprint repeated many times costs one row in the
-    joins; the final join back to the batch is an equi-join on (id, year).
+    The batch is reduced to one row per fingerprint (a partial aggregate, so a
+    fingerprint repeated many times costs one row per task) before it meets
+    the target; the final join back to the batch is an equi-join on (id, year).
     """
-    first = batch.groupBy("unique_row_id").agg(F.min(year_col).alias("_first"))
-    fresh = first.join(loaded_ids, "unique_row_id", "left_anti")
+    first = cut_lineage(batch.groupBy("unique_row_id").agg(F.min(year_col).alias("_first")))
+    fresh = first.join(loaded_among(target_ids, first), "unique_row_id", "left_anti")
     return batch.join(fresh.withColumnRenamed("_first", year_col),
                       ["unique_row_id", year_col], "left_semi")
 
 
 def merge_insert_only(target_rows: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows whose fingerprint the target lacks; repeats inside the batch all stay."""
-    ids = target_rows.select("unique_row_id").distinct()
-    return batch.join(ids, "unique_row_id", "left_anti")
+    loaded = loaded_among(target_rows, batch)
+    return batch.join(loaded, "unique_row_id", "left_anti")
 
 
 # ------------------------------------------------------------- record files
@@ -97,7 +117,7 @@ def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: S
         source = parsed.select(*SALE_COLUMNS, "source_year")
     batch = with_fingerprint(source)
     staged_path = f"{run_dir}/{step}-new-rows"
-    new_rows(batch, target.ids()).select(*TARGET_COLUMNS, "source_year") \
+    new_rows(batch, target.read()).select(*TARGET_COLUMNS, "source_year") \
         .write.mode("errorifexists").parquet(staged_path)
     inserted = spark.read.schema(NEW_ROW_SCHEMA).parquet(staged_path)
     committed = None

@@ -78,7 +78,7 @@ class RecordStreamLoader:
         files.write.mode("errorifexists").parquet(files_path)
         rows = with_fingerprint(parsed.select(*SALE_COLUMNS, "source_year"))
         rows_path = f"{self.progress_dir}/new-rows/{attempt}"
-        new_rows(rows, self.target.ids()).write.mode("errorifexists").parquet(rows_path)
+        new_rows(rows, self.target.read()).write.mode("errorifexists").parquet(rows_path)
         self.target.append(spark.read.schema(NEW_ROW_SCHEMA).parquet(rows_path), step,
                            rows_path=rows_path, files_path=files_path)
 
