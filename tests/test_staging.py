@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from parcelflow.operators import staging as S
 from parcelflow.schemas import STAGED_COLUMNS, TARGET_SCHEMA
 from parcelflow.sources.tables import read_sale_history
+from parcelflow.operators.reference_sql import composed
 from tests.compare import assert_same_rows, duck, duck_rows, rows_of
-
-SQL_DIR = os.path.join(os.path.dirname(S.__file__))
+from parcelflow.schemas import TARGET_COLUMNS
 
 
 def staged_sql() -> str:
-    with open(os.path.join(SQL_DIR, "staged_sales.sql")) as fh:
-        return fh.read()
+    return composed("staged_sales")
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -29,6 +28,26 @@ def test_stage_sales_matches_sql(spark, data_root, which):
     assert_same_rows(got, exp)
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_dedup_steps_match_sql(spark, data_root, which):
+    d = os.path.join(data_root, which)
+    h = read_sale_history(spark, d)
+    con = duck(d)
+    assert_same_rows(rows_of(S.dedup_exact(h), TARGET_COLUMNS),
+                     duck_rows(con, composed("dedup_exact")))
+    assert_same_rows(rows_of(S.dedup_latest(S.dedup_exact(h)), TARGET_COLUMNS),
+                     duck_rows(con, composed("dedup_latest")))
+
+
+def test_case_variants_stay_separate(spark):
+    c = dt.datetime(2020, 1, 1)
+    rows = [_row(unique_row_id="x", property_id="7", locality=loc, contract_date=c,
+                 processed_datetime=dt.datetime(2020, 2, 1, 0, i), sale_price=1)
+            for i, loc in enumerate(["Sampleton", "SAMPLETON"])]
+    staged = S.stage_sales(spark.createDataFrame(rows, TARGET_SCHEMA)).collect()
+    assert [r.suburb for r in staged] == ["SAMPLETON", "SAMPLETON"]
+
+
 def _row(**kw):
     base = {f.name: None for f in TARGET_SCHEMA.fields}
     base.update(kw)
