@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zipfile
 from collections import defaultdict
 
@@ -207,3 +208,28 @@ def test_reload_one_archive_year(spark, small_dir):
     assert again.inserted.count() == 0
     stored = spark.read.parquet(f"{run}/yearly").select("source_year").distinct().collect()
     assert [r[0] for r in stored] == [y]
+
+
+def test_loose_record_files_load_like_the_line_table(spark, small_dir):
+    """Record files written to storage read back line for line, bytes intact."""
+    from parcelflow.sources.record_files import read_record_files
+    lines = pq.read_table(f"{small_dir}/record_lines.parquet").to_pylist()
+    root = new_run_dir(spark, "test-loose-files")
+    files = defaultdict(list)
+    for r in lines:
+        files[r["file_path"]].append(r)
+    expected = []
+    for path, rows in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        content = b"\n".join(r["line"] for r in sorted(rows, key=lambda r: r["line_no"])) + b"\n"
+        with open(f"{root}/{path}", "wb") as fh:
+            fh.write(content)
+        if path.lower().endswith(".dat"):
+            # Universal line ends: CR, LF and CRLF all end a line.
+            parts = re.split(rb"\r\n|\r|\n", re.sub(rb"(\r\n|\r|\n)$", b"", content))
+            expected += [(path, i + 1, part) for i, part in enumerate(parts)]
+    got = read_record_files(spark, root)
+    assert_same_rows(rows_of(got, ["file_path", "line_no", "line"]), expected)
+    years = {r.file_path: r.source_year for r in got.select("file_path", "source_year")
+             .distinct().collect()}
+    assert years and all(y == int(p[:4]) for p, y in years.items())
