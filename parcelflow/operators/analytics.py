@@ -40,6 +40,18 @@ def zoning_price_trend(staged: DataFrame) -> DataFrame:
         "year", "zoning", "sales", "median_price")
 
 
+def council_price_trend(staged: DataFrame, names: DataFrame) -> DataFrame:
+    """Exact median and mean price per year and council, with the council's name.
+
+    Councils without a supplied name keep a NULL name; a NULL council code is
+    its own group.
+    """
+    st = group_price_stats(dated_sales(staged), ["year", "lga_code"])
+    named = names.groupBy("lga_code").agg(F.min("lga_name").alias("lga_name"))
+    return lookup_join(st, named, "lga_code", "left").select(
+        "year", "lga_code", "lga_name", "sales", "priced", "median_price", "mean_price")
+
+
 def sales_volume(staged: DataFrame, seed: DataFrame, period: str = "quarter",
                  by: tuple[str, ...] = ("property_type", "gccsa_name")) -> DataFrame:
     """Sale counts per period, type and region; NULL prices count."""

@@ -500,6 +500,24 @@ def growth_leader_regions(spark: SparkSession, d: str) -> DataFrame:
     return A.growth_leader_regions(top_growth_suburbs(spark, d))
 
 
+def council_price_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Exact median and mean price per year and council, with the council's supplied name."""
+    return A.council_price_trend(_staged(spark, d), read_table(spark, d, "lga_names"))
+
+
+def load_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Files a full load rejects whole, from the loose record files and the archives, with
+    the reason; a data team reviews these before re-delivery.
+    """
+    run = new_run_dir(spark, "load-rejects")
+    _, from_lines = I.record_file_batch(_lines(spark, d))
+    _, from_archives = I.archive_files(spark, _archives(spark, d), run)
+    return (from_lines.select(F.lit("record_files").alias("source"), "file_path",
+                              "source_year", "reason")
+            .unionByName(from_archives.select(F.lit("archives").alias("source"), "file_path",
+                                              "source_year", "reason")))
+
+
 def sales_volume(spark: SparkSession, d: str) -> DataFrame:
     """Sales per quarter, property type and region."""
     return A.sales_volume(_staged(spark, d), _seed(spark, d))

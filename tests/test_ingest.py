@@ -233,3 +233,52 @@ def test_loose_record_files_load_like_the_line_table(spark, small_dir):
     years = {r.file_path: r.source_year for r in got.select("file_path", "source_year")
              .distinct().collect()}
     assert years and all(y == int(p[:4]) for p, y in years.items())
+
+
+def test_load_rejects_match_plain_python(spark, small_dir):
+    from parcelflow.plans import jobs
+    got = {(r.source, r.file_path, r.reason) for r in jobs.load_rejects(spark, small_dir).collect()}
+    arch = pq.read_table(f"{small_dir}/sale_archives.parquet").to_pylist()
+    members = {}
+
+    def walk(data, prefix, yr):
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            for info in z.infolist():
+                if info.is_dir():
+                    continue
+                body, path = z.read(info), prefix + info.filename
+                if info.filename.lower().endswith(".zip"):
+                    walk(body, path + "/", yr)
+                elif path.lower().endswith(".dat"):
+                    key = (yr, path.rsplit("/", 1)[-1])
+                    if key not in members or path > members[key][0]:
+                        members[key] = (path, body)
+
+    for a in arch:
+        walk(a["content"], "", a["archive_year"])
+    expected = set()
+    for path, body in members.values():
+        try:
+            text = body.decode("utf-8")
+        except UnicodeDecodeError:
+            expected.add(("archives", path, "invalid_utf8"))
+            continue
+        fields = [P.strip(ln).split(";") for ln in re.split(r"\r\n|\r|\n", text)]
+        if any(f[0] == "B" and len(f) < 19 for f in fields):
+            expected.add(("archives", path, "short_record"))
+    lines = pq.read_table(f"{small_dir}/record_lines.parquet").to_pylist()
+    files = defaultdict(list)
+    for r in lines:
+        files[r["file_path"]].append(r)
+    winners = {}
+    for path, rows in files.items():
+        if path.lower().endswith(".dat"):
+            key = (rows[0]["source_year"], path.rsplit("/", 1)[-1])
+            winners[key] = max(winners.get(key, ""), path)
+    for path in winners.values():
+        decoded = [P.fields_of(r["line"]) for r in files[path]]
+        if any(not ok for ok, _ in decoded):
+            expected.add(("record_files", path, "invalid_utf8"))
+        elif any(f[0] == "B" and len(f) < 19 for _, f in decoded):
+            expected.add(("record_files", path, "short_record"))
+    assert got == expected
