@@ -3,8 +3,10 @@
 The stored table is bucketed by a hash of the raw sale key (the key that
 decides which version of a sale wins).  New target rows touch a set of keys;
 only those keys are re-staged from the target, and only the buckets that hold
-them are rewritten (dynamic partition overwrite).  Re-applying the same rows
-restages the same keys to the same result, so the upsert is idempotent.
+them are rewritten: the upsert commits a new version holding just those
+buckets (see ``VersionedTable``), so untouched buckets are not rewritten and
+nothing is deleted.  Re-applying the same rows restages the same keys to the
+same result, so the upsert is idempotent.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators.staging import classify, dedup_exact, dedup_latest, standard_columns
 from parcelflow.schemas import SALE_KEYS, STAGED_COLUMNS
+from parcelflow.sources.versions import VersionedTable
+from parcelflow.workspace import cut_lineage
 
 # Number of hash buckets of the stored staged table.
 DEFAULT_BUCKETS = 64
@@ -33,13 +37,17 @@ def write_staged_table(target_rows: DataFrame, location: str,
                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Stage the whole target into ``location``, with its sale key and bucket."""
     keyed = _stage_with_key(target_rows)
-    (keyed.withColumn("bucket", _bucket(F.col("sale_key"), buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(location))
+    staged_table(target_rows.sparkSession, location).write(
+        keyed.withColumn("bucket", _bucket(F.col("sale_key"), buckets)))
     return read_staged_table(target_rows.sparkSession, location)
 
 
+def staged_table(spark: SparkSession, location: str) -> VersionedTable:
+    return VersionedTable(spark, location, "bucket")
+
+
 def read_staged_table(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location)
+    return staged_table(spark, location).read()
 
 
 def _stage_with_key(target_rows: DataFrame) -> DataFrame:
@@ -51,13 +59,13 @@ def _stage_with_key(target_rows: DataFrame) -> DataFrame:
 
 
 def upsert_staged(spark: SparkSession, location: str, target_rows: DataFrame,
-                  new_rows: DataFrame, scratch: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  new_rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply newly loaded target rows to the stored staged table.
 
     ``target_rows`` is the target after the new rows were appended.  Steps:
     the touched sale keys; the target rows of those keys re-staged; the
-    untouched rows of the affected buckets kept; both written to ``scratch``;
-    then only the affected buckets of ``location`` are replaced from there.
+    untouched rows of the affected buckets kept; both committed as a new
+    version that holds only the affected buckets.
     """
     touched = new_rows.select(sale_key().alias("sale_key")).distinct() \
         .withColumn("bucket", _bucket(F.col("sale_key"), buckets))
@@ -71,7 +79,7 @@ def upsert_staged(spark: SparkSession, location: str, target_rows: DataFrame,
             .join(touched.select("sale_key"), "sale_key", "left_anti"))
     rebuilt = kept.select(*STAGED_COLUMNS, "sale_key", "bucket").unionByName(
         restaged.select(*STAGED_COLUMNS, "sale_key", "bucket"))
-    rebuilt.write.mode("errorifexists").partitionBy("bucket").parquet(scratch)
-    (spark.read.parquet(scratch).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(location))
+    # The rebuilt buckets are computed from the current version before the new
+    # version is committed, so the write never reads what it replaces.
+    staged_table(spark, location).write(cut_lineage(rebuilt))
     return read_staged_table(spark, location)

@@ -637,7 +637,7 @@ def incremental_stage_upsert(spark: SparkSession, d: str) -> DataFrame:
     write_staged_table(target.read(), location)
     res = I.ingest_record_files(spark, _lines(spark, d), target, f"{run}/load")
     new = res.inserted.select(*TARGET_COLUMNS)
-    out = upsert_staged(spark, location, target.read(), new, f"{run}/upsert-1")
+    out = upsert_staged(spark, location, target.read(), new)
     return out.select(*[c for c in out.columns if c not in ("sale_key", "bucket")])
 
 

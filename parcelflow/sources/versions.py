@@ -1,0 +1,82 @@
+"""Tables that are replaced by committing new versions, never by deleting files.
+
+A write goes to a fresh version folder below the table's root; a commit
+marker written afterwards makes it current.  Replacing the whole table means
+committing a newer version; replacing some partitions (years, buckets) means
+committing a version that holds only those partitions, and a reader takes
+each partition from the newest committed version that holds it.  A write
+that stops half-way has no marker and is never read.  Superseded versions
+stay on storage until a retention job removes them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from parcelflow.sources.target import CommitLog
+
+
+class VersionedTable:
+    """A Parquet table at ``root``, optionally partitioned by one column."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str | None = None,
+                 schema: T.StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self.schema = schema
+
+    @property
+    def log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.root}/_commits")
+
+    def write(self, df: DataFrame) -> str:
+        """Write ``df`` as a new version and commit it; returns the version folder."""
+        path = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if self.partition_col:
+            writer = writer.partitionBy(self.partition_col)
+        writer.parquet(path)
+        stored = self._read_version(path, df.schema)
+        parts = None
+        if self.partition_col:
+            # One value per partition written: bounded by the partitions, not the rows.
+            parts = [r[0] for r in stored.select(self.partition_col).distinct().collect()]
+        # The marker records the partitions the version holds and its column layout.
+        meta = {"parts": parts, "schema": df.schema.json()}
+        self.log.commit(None, "version", stored.count(), rows_path=path,
+                        files_path=json.dumps(meta))
+        return path
+
+    def _read_version(self, path: str, schema: T.StructType) -> DataFrame:
+        # A partition column is read last; restore the written column order.
+        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        return df.select(*schema.fieldNames())
+
+    def read(self) -> DataFrame:
+        """The current rows: each partition from the newest version holding it."""
+        versions = sorted(self.log.rows(), key=lambda r: r.seq)
+        if not versions:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        schema = self.schema or T.StructType.fromJson(
+            json.loads(json.loads(versions[-1].files_path)["schema"]))
+        if not self.partition_col:
+            return self._read_version(versions[-1].rows_path, schema)
+        owner: dict = {}
+        for v in versions:
+            for part in json.loads(v.files_path)["parts"] or []:
+                owner[part] = v.rows_path
+        by_version: dict[str, list] = {}
+        for part, path in owner.items():
+            by_version.setdefault(path, []).append(part)
+        out = None
+        for path, parts in sorted(by_version.items()):
+            piece = (self._read_version(path, schema)
+                     .where(F.col(self.partition_col).isin(parts)))
+            out = piece if out is None else out.unionByName(piece)
+        return out

@@ -206,8 +206,10 @@ def test_reload_one_archive_year(spark, small_dir):
                      plain_archive_load(small_dir, y))
     again = I.reload_archive_year(spark, archives, y, target, f"{run}/r2", f"{run}/yearly")
     assert again.inserted.count() == 0
-    stored = spark.read.parquet(f"{run}/yearly").select("source_year").distinct().collect()
-    assert [r[0] for r in stored] == [y]
+    from parcelflow.sources.yearly import scan_yearly_parquet
+    stored = scan_yearly_parquet(spark, f"{run}/yearly")
+    assert [r[0] for r in stored.select("source_year").distinct().collect()] == [y]
+    assert stored.count() == res.yearly.collect()[0]["rows"]
 
 
 def test_loose_record_files_load_like_the_line_table(spark, small_dir):

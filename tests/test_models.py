@@ -129,10 +129,10 @@ def test_incremental_upsert_equals_full_restage(spark, small_dir):
     res = I.ingest_record_files(spark, spark.read.parquet(f"{small_dir}/record_lines.parquet"),
                                 target, f"{run}/load")
     new = res.inserted.select(*TARGET_COLUMNS)
-    once = upsert_staged(spark, location, target.read(), new, f"{run}/u1")
+    once = upsert_staged(spark, location, target.read(), new)
     expected = rows_of(S.stage_sales(target.read()), STAGED_COLUMNS)
     assert_same_rows(rows_of(once, STAGED_COLUMNS), expected)
-    twice = upsert_staged(spark, location, target.read(), new, f"{run}/u2")
+    twice = upsert_staged(spark, location, target.read(), new)
     assert_same_rows(rows_of(twice, STAGED_COLUMNS), expected)
 
 

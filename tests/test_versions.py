@@ -1,0 +1,26 @@
+"""Versioned tables: replacing partitions by committing versions, never deleting."""
+
+from __future__ import annotations
+
+from parcelflow.sources.versions import VersionedTable
+from parcelflow.workspace import new_run_dir
+
+
+def test_partition_replacement(spark):
+    root = f"{new_run_dir(spark, 'test-versions')}/t"
+    table = VersionedTable(spark, root, "year")
+    table.write(spark.createDataFrame([(2021, "a"), (2022, "b"), (2022, "c")], "year int, v string"))
+    table.write(spark.createDataFrame([(2022, "d")], "year int, v string"))
+    assert sorted(tuple(r) for r in table.read().collect()) == [(2021, "a"), (2022, "d")]
+    # A version written but never committed (a stopped job) is not read.
+    spark.createDataFrame([(2021, "zz")], "year int, v string").write.partitionBy("year") \
+        .parquet(f"{root}/v-stopped")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(2021, "a"), (2022, "d")]
+
+
+def test_whole_table_replacement(spark):
+    root = f"{new_run_dir(spark, 'test-versions')}/w"
+    table = VersionedTable(spark, root)
+    table.write(spark.createDataFrame([(1,), (2,)], "x int"))
+    table.write(spark.createDataFrame([(3,)], "x int"))
+    assert [r.x for r in table.read().collect()] == [3]
