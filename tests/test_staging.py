@@ -40,6 +40,7 @@ def test_dedup_steps_match_sql(spark, data_root, which):
 
 
 def test_case_variants_stay_separate(spark):
+    # Made-up issues of one sale whose suburb differs only in case.
     c = dt.datetime(2020, 1, 1)
     rows = [_row(unique_row_id="x", property_id="7", locality=loc, contract_date=c,
                  processed_datetime=dt.datetime(2020, 2, 1, 0, i), sale_price=1)
@@ -55,6 +56,7 @@ def _row(**kw):
 
 
 def test_reissue_and_correction(spark):
+    # Made-up sales: a record, its re-issue, a price correction and two units of one sale.
     t1, t2, t3 = (dt.datetime(2024, 1, 8, 1, 5), dt.datetime(2024, 1, 15, 1, 5),
                   dt.datetime(2024, 1, 22, 1, 5))
     c, s = dt.datetime(2023, 11, 20), dt.datetime(2024, 1, 2)
