@@ -284,3 +284,68 @@ def test_load_rejects_match_plain_python(spark, small_dir):
         elif any(f[0] == "B" and len(f) < 19 for _, f in decoded):
             expected.add(("record_files", path, "short_record"))
     assert got == expected
+
+
+def _plain_members(d):
+    arch = pq.read_table(f"{d}/sale_archives.parquet").to_pylist()
+    out = []
+
+    def walk(data, prefix, aid, yr):
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            for info in z.infolist():
+                if info.is_dir():
+                    continue
+                body, path = z.read(info), prefix + info.filename
+                if info.filename.lower().endswith(".zip"):
+                    walk(body, path + "/", aid, yr)
+                else:
+                    out.append((aid, yr, path, body))
+
+    for a in arch:
+        walk(a["content"], "", a["archive_id"], a["archive_year"])
+    return out
+
+
+def test_archive_members_and_selection_match_plain_python(spark, small_dir):
+    from parcelflow.plans import jobs
+    members = _plain_members(small_dir)
+    assert_same_rows(rows_of(jobs.expand_archives(spark, small_dir)), members)
+    best, count = {}, defaultdict(int)
+    for aid, yr, path, _ in members:
+        if path.lower().endswith(".dat"):
+            key = (yr, path.rsplit("/", 1)[-1])
+            count[key] += 1
+            if key not in best or (path, aid) > best[key]:
+                best[key] = (path, aid)
+    expected = [(aid, yr, path, name, count[(yr, name)])
+                for (yr, name), (path, aid) in best.items()]
+    assert_same_rows(rows_of(jobs.select_data_files(spark, small_dir)), expected)
+
+
+def test_ingest_counts_match_plain_python(spark, small_dir):
+    from parcelflow.plans import jobs
+    lines = pq.read_table(f"{small_dir}/record_lines.parquet").to_pylist()
+    files = defaultdict(list)
+    for r in lines:
+        if r["file_path"].lower().endswith(".dat"):
+            files[r["file_path"]].append(r)
+    winners = {}
+    for path, rows in files.items():
+        key = (rows[0]["source_year"], path.rsplit("/", 1)[-1])
+        winners[key] = max(winners.get(key, ""), path)
+    per_year = defaultdict(lambda: [0, 0, 0, 0])
+    for path, rows in files.items():
+        year = rows[0]["source_year"]
+        c = per_year[year]
+        c[0] += 1
+        if winners[(year, path.rsplit("/", 1)[-1])] != path:
+            c[1] += 1
+            continue
+        decoded = [P.fields_of(r["line"]) for r in rows]
+        if any(not ok for ok, _ in decoded) or any(f[0] == "B" and len(f) < 19
+                                                   for _, f in decoded):
+            c[2] += 1
+            continue
+        c[3] += sum(1 for _, f in decoded if P.is_residential(f))
+    expected = [(y, *c) for y, c in per_year.items()]
+    assert_same_rows(rows_of(jobs.ingest_counts(spark, small_dir)), expected)
