@@ -45,12 +45,15 @@ class VersionedTable:
         stored = self._read_version(path, df.schema)
         parts = None
         if self.partition_col:
-            # One value per partition written: bounded by the partitions, not the rows.
-            parts = [r[0] for r in stored.select(self.partition_col).distinct().collect()]
+            # One row per partition written: bounded by the partitions, not the rows.
+            per_part = stored.groupBy(self.partition_col).count().collect()
+            parts = [r[0] for r in per_part]
+            rows = sum(r[1] for r in per_part)
+        else:
+            rows = stored.count()
         # The marker records the partitions the version holds and its column layout.
         meta = {"parts": parts, "schema": df.schema.json()}
-        self.log.commit(None, "version", stored.count(), rows_path=path,
-                        files_path=json.dumps(meta))
+        self.log.commit(None, "version", rows, rows_path=path, files_path=json.dumps(meta))
         return path
 
     def _read_version(self, path: str, schema: T.StructType) -> DataFrame:
