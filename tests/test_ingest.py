@@ -349,3 +349,19 @@ def test_ingest_counts_match_plain_python(spark, small_dir):
         c[3] += sum(1 for _, f in decoded if P.is_residential(f))
     expected = [(y, *c) for y, c in per_year.items()]
     assert_same_rows(rows_of(jobs.ingest_counts(spark, small_dir)), expected)
+
+
+def test_earliest_archive_year_wins(spark):
+    from tests.test_records import GOOD_DAT
+    # Made-up archives: the same sale in a 2023 archive and, re-issued, in a 2024 archive.
+    header = GOOD_DAT[0].encode() + b"\n"
+    a2023 = _zip({"2023/w1.zip": _zip({"a.DAT": header + GOOD_DAT[1].encode() + b"\n"})})
+    a2024 = _zip({"2024/w1.zip": _zip({"b.dat": header + GOOD_DAT[2].encode() + b"\r\n"})})
+    archives = _archives(spark, [(1, 2023, "2023.zip", a2023), (2, 2024, "2024.zip", a2024)])
+    run = new_run_dir(spark, "test-earliest")
+    target = SalesTarget(spark, f"{run}/target")
+    res = I.ingest_archives(spark, archives, target, f"{run}/load")
+    got = res.inserted.collect()
+    assert [(r.source_year, r.processed_datetime.day) for r in got] == [(2023, 8)]
+    assert target.read().count() == 1
+    assert I.ingest_archives(spark, archives, target, f"{run}/again").inserted.count() == 0
