@@ -231,3 +231,27 @@ def test_ingest_counts_laws(spark, small_dir):
     rec = {r.stage: r.rows for r in jobs.reconcile_counts(spark, small_dir).collect()}
     assert rec["target_after"] == rec["target_before"] + rec["inserted_rows"]
     assert rec["parsed_rows"] == rec["residential_records"]
+
+
+def test_region_choice_and_location_keys(spark):
+    from parcelflow.schemas import REGION_SEED_SCHEMA
+    # Made-up lookup rows: single region, split postcode, mostly out of state, exact tie.
+    seed = spark.createDataFrame([
+        ("2000", "1GSYD", "Greater Sydney", 1.0, None, None, "0"),
+        ("2500", "1GSYD", "Greater Sydney", 0.2, None, None, "0"),
+        ("2500", "1RNSW", "Rest of NSW", 0.8, None, None, "0"),
+        ("2620", "XOTHER", "Elsewhere", 0.9, None, None, "0"),
+        ("2620", "1RNSW", "Rest of NSW", 0.1, None, None, "0"),
+        ("2700", "1RNSW", "Rest of NSW", 0.5, None, None, "0"),
+        ("2700", "1GSYD", "Greater Sydney", 0.5, None, None, "0"),
+    ], REGION_SEED_SCHEMA)
+    got = {r.postcode: r.gccsa_code for r in D.dominant_region(seed).collect()}
+    assert got == {"2000": "1GSYD", "2500": "1RNSW", "2620": "1RNSW", "2700": "1GSYD"}
+    staged = spark.createDataFrame(
+        [("2000", "SAMPLETON", "001"), ("2000", "SAMPLETON", None), ("2999", "NOWHERE", "002")],
+        "postcode string, suburb string, lga_code string")
+    locs = {(r.postcode, r.lga_code): (r.location_id, r.gccsa_code)
+            for r in D.dim_location(staged, seed).collect()}
+    assert locs[("2000", "001")] == ("9e1542aaf75224a2e7bbdafb78bb669e", "1GSYD")
+    assert locs[("2000", None)] == ("00a0b7b594cb3a7854be68378c721bd0", "1GSYD")
+    assert locs[("2999", "002")][1] is None
