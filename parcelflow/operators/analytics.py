@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions.classify import UNIT
 from parcelflow.operators.dimensions import IN_STATE_REGIONS, dominant_region, with_region
 from parcelflow.operators.joins import lookup_join, null_safe_on
+from parcelflow.operators.sequences import lag_within
 from parcelflow.operators.stats import group_price_stats, growth_pct
 
 
@@ -182,18 +183,20 @@ def sale_pairs(staged: DataFrame) -> DataFrame:
 
     Blank identifiers and sales without date or price are left out; the NULL
     unit is its own value.  Keeps every staged column of the later sale and
-    adds ``prev_contract_date`` and ``prev_price``.  Property histories are
-    short (one property's sales), so a window per property is cheap.
+    adds ``prev_contract_date`` and ``prev_price``.  The predecessor comes from
+    ``sequences.lag_within``, so even an identifier shared by a very large
+    number of sales is split across tasks.
     """
     sales = staged.where(F.col("property_id").isNotNull() & (F.col("property_id") != "")
                          & F.col("contract_date").isNotNull() & F.col("sale_price").isNotNull())
-    w = Window.partitionBy("property_id", "unit_number").orderBy(
-        "contract_date", F.col("settlement_date").asc_nulls_last(),
-        F.col("processed_datetime").asc_nulls_last(), "sale_price", "unique_row_id")
-    return (sales.withColumn("prev_contract_date", F.lag("contract_date").over(w))
-            .withColumn("prev_price", F.lag("sale_price").over(w))
-            .withColumn("_has_prev", F.lag(F.lit(1)).over(w))
-            .where(F.col("_has_prev").isNotNull()).drop("_has_prev"))
+    order = [F.col("contract_date").asc(), F.col("settlement_date").asc_nulls_last(),
+             F.col("processed_datetime").asc_nulls_last(), F.col("sale_price").asc(),
+             F.col("unique_row_id").asc()]
+    lagged = lag_within(sales, ["property_id", "unit_number"], order,
+                        ["contract_date", "sale_price"])
+    return (lagged.where("has_prev")
+            .withColumnRenamed("prev_sale_price", "prev_price")
+            .drop("has_prev"))
 
 
 def repeat_sale_appreciation(staged: DataFrame) -> DataFrame:

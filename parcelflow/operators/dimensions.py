@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.keys import surrogate_key
 from parcelflow.operators.joins import lookup_join
+from parcelflow.operators.sequences import lag_within, number_within
 
 # The two in-state capital-city regions a postcode may be assigned to.
 IN_STATE_REGIONS = ["Greater Sydney", "Rest of NSW"]
@@ -147,21 +148,24 @@ def property_attribute_history(staged: DataFrame) -> DataFrame:
 
     A new version starts at a property's first row and wherever a tracked
     value differs from the previous row (NULL equals NULL).  Rows of one
-    property are ordered by processing time, then row id.
+    property are ordered by processing time, then row id (tracked values break
+    any remaining tie, so versions are stable).  Previous and next rows and the
+    version numbers come from ``sequences``, which split a very large
+    property history across tasks instead of windowing it in one.
     """
-    # Tracked values break remaining ties so the order, and so the versions, are stable.
-    w = Window.partitionBy("property_id").orderBy("processed_datetime", "unique_row_id",
-                                                  *[F.col(c).asc_nulls_first() for c in _TRACKED])
-    rows = staged.where(F.col("property_id").isNotNull() & (F.col("property_id") != "")
-                        & F.col("processed_datetime").isNotNull())
-    tracked = F.struct(*[F.col(c) for c in _TRACKED])
-    prev = F.lag(tracked).over(w)
-    changed = prev.isNull() | ~tracked.eqNullSafe(prev)
-    starts = (rows.withColumn("_start", changed)
-              .where("_start")
-              .select("property_id", *_TRACKED, F.col("processed_datetime").alias("valid_from"),
-                      "unique_row_id"))
-    wv = Window.partitionBy("property_id").orderBy("valid_from", "unique_row_id")
-    return starts.select(
-        "property_id", F.row_number().over(wv).alias("version"), *_TRACKED, "valid_from",
-        F.lead("valid_from").over(wv).alias("valid_to"))
+    rows = (staged.where(F.col("property_id").isNotNull() & (F.col("property_id") != "")
+                         & F.col("processed_datetime").isNotNull())
+            .select("property_id", "unique_row_id", *_TRACKED,
+                    F.col("processed_datetime").alias("valid_from"),
+                    F.struct(*[F.col(c) for c in _TRACKED]).alias("_tracked")))
+    ties = [F.col(c).asc_nulls_first() for c in _TRACKED]
+    order = [F.col("valid_from").asc(), F.col("unique_row_id").asc(), *ties]
+    lagged = lag_within(rows, ["property_id"], order, ["_tracked"])
+    starts = lagged.where(~F.col("has_prev") | ~F.col("_tracked").eqNullSafe(
+        F.col("prev__tracked"))).drop("has_prev", "prev__tracked", "_tracked")
+    reverse = [F.col("valid_from").desc(), F.col("unique_row_id").desc(),
+               *[F.col(c).desc_nulls_last() for c in _TRACKED]]
+    with_next = lag_within(starts, ["property_id"], reverse, ["valid_from"])
+    numbered = number_within(with_next, ["property_id"], order, "version")
+    return numbered.select("property_id", "version", *_TRACKED, "valid_from",
+                           F.col("prev_valid_from").alias("valid_to"))

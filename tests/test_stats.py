@@ -36,3 +36,23 @@ def test_group_medians_match_pandas(spark):
         assert (gs, gp) == (s, p)
         assert (gm is None and m is None) or abs(gm - m) < 1e-9
         assert (gmean is None and mean is None) or abs(gmean - mean) < 1e-6
+
+
+def test_lag_and_numbering_match_windows_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from parcelflow.operators.sequences import lag_within, number_within
+    rnd = random.Random(3)
+    rows = ([("hot", rnd.randint(0, 5000), i) for i in range(20_000)]
+            + [(None, rnd.randint(0, 10), i) for i in range(20_000, 20_050)] + [("x", 1, 99_999)])
+    df = spark.createDataFrame(rows, "g string, t int, id int")
+    order = [F.col("t").asc(), F.col("id").asc()]
+    w = Window.partitionBy("g").orderBy(*order)
+    cols = ["g", "t", "id", "prev_t", "prev_id", "has_prev", "rn"]
+    got = number_within(lag_within(df, ["g"], order, ["t", "id"]), ["g"], order, "rn")
+    exp = (df.withColumn("prev_t", F.lag("t").over(w)).withColumn("prev_id", F.lag("id").over(w))
+           .withColumn("has_prev", F.lag(F.lit(1)).over(w).isNotNull())
+           .withColumn("rn", F.row_number().over(w)))
+    assert sorted(map(str, got.select(*cols).collect())) == \
+        sorted(map(str, exp.select(*cols).collect()))
