@@ -8,7 +8,7 @@ runs inside whole-stage code generation; no Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.dates import guard_range, parse_compact_date, parse_compact_datetime
@@ -210,10 +210,13 @@ def file_table(scanned: DataFrame, seen: DataFrame | None = None) -> DataFrame:
                           F.lit(None).cast("int").alias("first_bad_line"),
                           F.lit(False).alias("_new"))
         pool = files.unionByName(old)
-    w = Window.partitionBy("source_year", "base_name")
-    ranked = (pool.withColumn("base_name", base_name(F.col("file_path")))
-              .withColumn("_winner", F.max("file_path").over(w))
-              .withColumn("collisions", F.count(F.lit(1)).over(w)))
+    pool = pool.withColumn("base_name", base_name(F.col("file_path")))
+    # Winner and count per (year, base name) as a partial aggregate, joined back:
+    # many copies of one file name never meet in a single window.
+    per_name = pool.groupBy(F.col("source_year").alias("_y"), F.col("base_name").alias("_b")).agg(
+        F.max("file_path").alias("_winner"), F.count(F.lit(1)).alias("collisions"))
+    ranked = pool.join(per_name, F.col("source_year").eqNullSafe(F.col("_y"))
+                       & (F.col("base_name") == F.col("_b")))
     return ranked.where("_new").select(
         "file_path", "source_year", "base_name",
         (F.col("file_path") == F.col("_winner")).alias("kept"), "collisions",
