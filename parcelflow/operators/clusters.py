@@ -46,9 +46,12 @@ def _memberships(nodes: DataFrame) -> DataFrame:
 def connected_labels(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Minimum node key of each node's component (node_key, label).
 
-    Labels only decrease, so a round changed something exactly when some
-    node's label dropped; that is counted on the checkpointed round result.
-    Rounds run until nothing changes (no round limit: the result is exact).
+    Each round takes, for every node, the smallest label among the groups it
+    belongs to, then shortcuts: a node adopts the label of its label (its
+    label is itself a node of the same component).  Shortcutting halves long
+    chains, so the number of rounds grows with the logarithm of a component's
+    diameter rather than with the diameter.  Labels only decrease; the loop
+    ends when a round lowers none (no round limit: the result is exact).
     """
     members = cut_lineage(members)
     labels = cut_lineage(nodes.select("node_key", F.col("node_key").alias("label")))
@@ -57,11 +60,14 @@ def connected_labels(members: DataFrame, nodes: DataFrame) -> DataFrame:
                      .groupBy("group_key").agg(F.min("label").alias("glabel")))
         via = (members.join(group_min, "group_key")
                .groupBy("node_key").agg(F.min("glabel").alias("vlabel")))
-        nxt = cut_lineage(labels.join(via, "node_key", "left").select(
-            "node_key", F.least("label", F.coalesce("vlabel", "label")).alias("label"),
-            F.coalesce(F.col("vlabel") < F.col("label"), F.lit(False)).alias("_dropped")))
+        hop = labels.join(via, "node_key", "left").select(
+            "node_key", F.col("label").alias("old"),
+            F.least("label", F.coalesce("vlabel", "label")).alias("label"))
+        jump = hop.select(F.col("node_key").alias("label"), F.col("label").alias("jlabel"))
+        nxt = cut_lineage(hop.join(jump, "label", "left").select(
+            "node_key", F.least("label", F.coalesce("jlabel", "label")).alias("label"), "old"))
         labels = nxt.select("node_key", "label")
-        if nxt.where("_dropped").limit(1).count() == 0:
+        if nxt.where(F.col("label") < F.col("old")).limit(1).count() == 0:
             return labels
 
 

@@ -255,3 +255,15 @@ def test_region_choice_and_location_keys(spark):
     assert locs[("2000", "001")] == ("9e1542aaf75224a2e7bbdafb78bb669e", "1GSYD")
     assert locs[("2000", None)] == ("00a0b7b594cb3a7854be68378c721bd0", "1GSYD")
     assert locs[("2999", "002")][1] is None
+
+
+def test_clusters_on_a_long_chain(spark):
+    from parcelflow.operators.clusters import connected_labels
+    # Made-up nodes linked in one chain: n0 - n1 - ... - n299 through shared groups.
+    n = 300
+    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(n)], "node_key string")
+    links = [(f"n{i:03d}", f"g{i}") for i in range(n - 1)] + \
+            [(f"n{i + 1:03d}", f"g{i}") for i in range(n - 1)]
+    members = spark.createDataFrame(links, "node_key string, group_key string")
+    labels = {r.node_key: r.label for r in connected_labels(members, nodes).collect()}
+    assert set(labels.values()) == {"n000"} and len(labels) == n
