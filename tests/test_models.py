@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -215,6 +216,12 @@ def test_streamed_load_equals_batch_load(spark, small_dir):
     parsed = jobs.union_batches(spark, small_dir).where("processed_datetime is not null")
     assert sum(weekly.values()) == parsed.count()
     assert all(ws.weekday() == 0 for ws, _ in weekly)
+    expected = {}
+    for r in parsed.select("processed_datetime", "lga_code").collect():
+        day = r.processed_datetime.date()
+        key = (day - dt.timedelta(days=day.weekday()), r.lga_code)
+        expected[key] = expected.get(key, 0) + 1
+    assert weekly == expected
 
 
 def test_materialize_models_twice(spark, small_dir):
