@@ -142,7 +142,6 @@ def test_csv_keeps_empty_and_null_apart(spark):
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType()),
                            T.StructField("c", T.TimestampNTZType())])
-    import datetime as dt
     # Made-up rows: an empty string, NULLs, and text with separators and quotes.
     rows = [("", 1, dt.datetime(2024, 1, 2, 3, 4)), (None, None, None), (" x; y,\"z\" ", 3, None)]
     path = f"{new_run_dir(spark, 'test-csv')}/out"
