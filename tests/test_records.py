@@ -120,3 +120,31 @@ def test_date_guard_keeps_rows(spark):
                .collect())
     assert got == {1: None, 2: dt.datetime(1989, 12, 31), 3: None, 4: None,
                    5: dt.datetime(2262, 4, 11), 6: None}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_raw_parse_matches_plain_python(spark, data_root, which):
+    import re
+    d = os.path.join(data_root, which)
+
+    def number(s):
+        s = P.strip(s)
+        if not P.NUM.match(s):
+            return None
+        v = float(s)
+        return None if v != v or v in (float("inf"), float("-inf")) else v
+
+    def whole(s):
+        s = P.strip(s)
+        return int(s) if re.fullmatch(r"[+-]?[0-9]+", s) else None
+
+    expected = []
+    for row in pq.read_table(f"{d}/record_lines.parquet").to_pylist():
+        ok, f = P.fields_of(row["line"])
+        if ok and P.is_residential(f):
+            expected.append((row["line_id"], f[1], whole(f[2]), P._datetime(f[4]), f[5] or None,
+                             f[6], f[7], f[8], f[9], f[10], number(f[11]), f[12], P._date(f[13]),
+                             P._date(f[14]), number(f[15]), f[16], f[17], P.strip(f[18]).upper()))
+    scanned = R.scan_records(spark.read.parquet(f"{d}/record_lines.parquet"))
+    got = R.parse_sales_raw(R.filter_residential(R.filter_sale_records(scanned)), keep=["line_id"])
+    assert_same_rows(rows_of(got), expected)
