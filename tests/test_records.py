@@ -148,3 +148,27 @@ def test_raw_parse_matches_plain_python(spark, data_root, which):
     scanned = R.scan_records(spark.read.parquet(f"{d}/record_lines.parquet"))
     got = R.parse_sales_raw(R.filter_residential(R.filter_sale_records(scanned)), keep=["line_id"])
     assert_same_rows(rows_of(got), expected)
+
+
+def test_filters_and_date_guard_match_plain_python(spark, small_dir):
+    table = pq.read_table(f"{small_dir}/record_lines.parquet").to_pylist()
+    scanned = R.scan_records(spark.read.parquet(f"{small_dir}/record_lines.parquet"))
+    sale = R.filter_sale_records(scanned)
+    res = R.filter_residential(sale)
+    exp_sale, exp_res, exp_guard = set(), set(), []
+    for row in table:
+        ok, f = P.fields_of(row["line"])
+        if ok and f[0] == "B":
+            exp_sale.add(row["line_id"])
+            if P.is_residential(f):
+                exp_res.add(row["line_id"])
+                exp_guard.append((row["line_id"], P._guard(P._datetime(f[4])),
+                                  P._guard(P._date(f[13])), P._guard(P._date(f[14]))))
+    assert {r[0] for r in sale.select("line_id").collect()} == exp_sale
+    assert {r[0] for r in res.select("line_id").collect()} == exp_res
+    f = F.col("fields")
+    from parcelflow.functions.dates import parse_compact_date, parse_compact_datetime
+    unguarded = res.select("line_id", parse_compact_datetime(F.get(f, 4)).alias("processed_datetime"),
+                           parse_compact_date(F.get(f, 13)).alias("contract_date"),
+                           parse_compact_date(F.get(f, 14)).alias("settlement_date"))
+    assert_same_rows(rows_of(R.guard_date_range(unguarded)), exp_guard)
