@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import language_id, packing, simhash
+from parcelflow.llm import language_id, line_dedup, packing, pseudonyms, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms."""
+    return pseudonyms.pseudonymize(_documents(spark, data_dir), pseudonyms.key_of(spark))
+
+
+def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with only the first of similar lines left in the whole corpus."""
+    return line_dedup.drop_repeated_lines(_documents(spark, data_dir))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
