@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,10 @@ import pyarrow.compute as pc
 
 # Text handled at a time by one task; its arrays take some twenty times as much memory.
 SLICE_BYTES = 4 << 20
+# Stands where a text may be cut into units that are encoded alone.
+UNIT_MARK = "\x01"
+# Distinct units whose ids a task remembers.
+_REMEMBERED = 300_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -52,3 +58,57 @@ def sums_between(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype),
                             np.cumsum(values, axis=0)])
     return total[ends[1:]] - total[ends[:-1]]
+
+
+class UnitEncoder(ABC):
+    """Token ids of whole texts from those of their distinct units, each encoded once."""
+
+    def __init__(self):
+        self._forget()
+
+    @abstractmethod
+    def unit_ids(self, units: list[str]) -> list[list[int]]:
+        """The ids of each unit."""
+
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        """The texts as they are to be encoded."""
+        return texts
+
+    @abstractmethod
+    def marked(self, texts: pa.Array) -> pa.Array:
+        """Prepared texts with ``UNIT_MARK`` between units."""
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._ids = np.zeros(0, np.uint32)
+        self._ends = np.zeros(1, np.int64)
+
+    def _learn(self, units: list[str]) -> None:
+        found = self.unit_ids(units)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        self._known.update(zip(units, range(len(self._known), len(self._known) + len(units))))
+        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and where each text's begin (one more at the end).
+
+        A text that holds the mark itself is one unit.
+        """
+        texts = self.prepared(texts)
+        parts, own = pc.split_pattern(self.marked(texts), UNIT_MARK), pc.match_substring(texts, UNIT_MARK)
+        if pc.any(own).as_py():
+            parts = pa.array([[t] if o else p for t, o, p in
+                              zip(texts.to_pylist(), own.to_pylist(), parts.to_pylist())],
+                             pa.list_(pa.string()))
+        codes, distinct = coded(parts.flatten())
+        units = distinct.to_pylist()
+        if len(self._known) + len(units) > _REMEMBERED:
+            self._forget()
+        self._learn([u for u in units if u not in self._known])
+        places = np.fromiter(map(self._known.__getitem__, units), np.int64, len(units))[codes]
+        starts, sizes = self._ends[places], self._ends[places + 1] - self._ends[places]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]

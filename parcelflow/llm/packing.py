@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -14,17 +13,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.llm.batches import coded, text_slices
+from parcelflow.llm.batches import UNIT_MARK, UnitEncoder, text_slices
 from parcelflow.workspace import new_run_dir
 
 END_OF_DOCUMENT = 0
-# Units of text whose token ids a task remembers.
-_REMEMBERED = 300_000
-_MARK = "\x01"
 _BLANK = r"[\s\x{0b}\x{85}\p{Z}]"
 
 
-class UnitTokenizer:
+class BytePairTokenizer(UnitEncoder):
     """Byte-level BPE by ``tokenizers``, run once for each distinct unit of text.
 
     A unit is a word with the space before it.  The split pattern of byte-level
@@ -34,44 +30,17 @@ class UnitTokenizer:
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._model = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids = np.zeros(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
-
-    def _learn(self, units: list[str]) -> None:
-        found = [x.ids for x in self._model.encode_batch(units, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        self._known.update(zip(units, range(len(self._ends) - 1, len(self._ends) - 1 + len(units))))
-        self._ids = np.concatenate([self._ids, ids])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, and where each text's begin (one more at the end)."""
-        odd = pc.or_(pc.match_substring_regex(texts, f"{_BLANK} {_BLANK}"),
-                     pc.match_substring(texts, _MARK))
-        marked = pc.if_else(odd, texts, pc.replace_substring(texts, " ", _MARK + " "))
-        parts = pc.split_pattern(marked, _MARK)
-        if pc.any(odd).as_py():
-            whole = odd.to_pylist()
-            parts = pa.array([[t] if w else p for t, w, p in
-                              zip(texts.to_pylist(), whole, parts.to_pylist())], pa.list_(pa.string()))
-        codes, distinct = coded(parts.flatten())
-        units = distinct.to_pylist()
-        if len(self._known) + len(units) > _REMEMBERED:
-            self._forget()
-        self._learn([u for u in units if u not in self._known])
-        places = np.fromiter(map(self._known.__getitem__, units), np.int64, len(units))[codes]
-        starts, sizes = self._ends[places], self._ends[places + 1] - self._ends[places]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+
+    def unit_ids(self, units: list[str]) -> list[list[int]]:
+        return [x.ids for x in self._model.encode_batch(units, add_special_tokens=False)]
+
+    def marked(self, texts: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring(texts, " ", UNIT_MARK + " ")
+        return pc.if_else(pc.match_substring_regex(texts, f"{_BLANK} {_BLANK}"), texts, spaced)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int) -> DataFrame:
@@ -86,7 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int) -> DataFrame:
               "place long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part = UnitTokenizer(tokenizer), TaskContext.get().partitionId()
+        model, part = BytePairTokenizer(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(max_tokens + 1, np.int64)
         for rows in text_slices(batches):
             ids, ends = model.encode(pc.fill_null(rows.column("text"), ""))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import language_id, line_dedup, packing, pseudonyms, simhash
+from parcelflow.llm import (context_mixing, language_id, line_dedup, packing, pseudonyms, repetition,
+                            simhash, viterbi, voronoi_knn)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's repetition figures and whether it repeats itself too much to keep."""
+    found = repetition.measure_repetition(_documents(spark, data_dir))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    fine = (F.col("covered_words") <= 0.2 * F.col("n_words")) & (F.col("longest_repeat") <= 50)
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & fine).alias("kept"), "covered_words",
+                        "longest_repeat")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, by inner product, of every hundredth one."""
+    table = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long"))
+    vectors = table.where(F.col("embedding").isNotNull() & ~bad).select("vec_id", whole.alias("vector"))
+    return voronoi_knn.nearest_by_product(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def viterbi_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives back its text."""
+    docs = _documents(spark, data_dir)
+    return viterbi.encode_documents(docs)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learnt from six sevenths of the documents."""
+    held_out = _held_out(7, 2)
+    scores = context_mixing.score_texts(_documents(spark, data_dir), ~held_out)
+    return scores.withColumn("held_out", held_out)
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     return pseudonyms.pseudonymize(_documents(spark, data_dir), pseudonyms.key_of(spark))
