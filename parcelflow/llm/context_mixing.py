@@ -17,11 +17,13 @@ from parcelflow.workspace import cut_lineage, new_run_dir
 
 # Stands for the end of a text among its words; no word holds white space.
 END = "\n"
-_ORDERS = 6
-_SLOTS = 1 << 17
+_ORDERS = 4
+_SLOTS = 1 << 15
 _GATES = 8
 _STEP = 0.3
 _BATCH = 1 << 12
+# Text that shares one list of words; longer chunks repeat fewer words.
+_CHUNK_BYTES = 12 << 20
 # Share of probability given to a text's own earlier words once there are many, and how many that takes.
 _MEMORY, _MEMORY_WORDS = 0.5, 150
 
@@ -29,7 +31,7 @@ _MEMORY, _MEMORY_WORDS = 0.5, 150
 class Spelling:
     """Probability of a word's letters, bit by bit.
 
-    Six predictors look at the last one to six letters, hashed with the bits
+    Four predictors look at the last one to four letters, hashed with the bits
     of the letter so far.  Their log odds are added with weights that
     a gate, the place in the word, selects.
     """
@@ -56,7 +58,7 @@ class Spelling:
         for bit in range(7, -1, -1):
             so_far = (text[at] | 256) >> bit + 1
             mixed = (before * 256 + so_far).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            slots = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(47)).astype(np.int64) + np.arange(_ORDERS)[:, None] * _SLOTS
+            slots = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(49)).astype(np.int64) + np.arange(_ORDERS)[:, None] * _SLOTS
             yield slots, text[at] >> bit & 1, gate, word
 
     def _chance(self, slots: np.ndarray, gate: np.ndarray) -> np.ndarray:
@@ -134,7 +136,7 @@ def _chunked(docs: DataFrame, training: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [x.split()[0] for x in schema.split(", ")]
-        for number, part in enumerate(text_slices(batches)):
+        for number, part in enumerate(text_slices(batches, max_bytes=_CHUNK_BYTES)):
             chunk = (TaskContext.get().partitionId() << 32) + number
             texts = pc.binary_join_element_wise(pc.fill_null(part.column("text"), ""), "", " ")
             lowered = pc.ascii_lower(texts)
@@ -198,10 +200,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            found = pa.array(spelling.value.log10(_words(part)))
+            found = pa.array(spelling.value.log10(_words(part)), pa.float32())
             yield pa.RecordBatch.from_arrays([*part.columns, found], ["word", "c", "spelt"])
 
-    known = counted.mapInArrow(spell, "word string, c long, spelt double")
+    known = counted.mapInArrow(spell, "word string, c long, spelt float")
     looked_up = words.join(known, "word").select("chunk", "code", "c", "spelt")
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -210,7 +212,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         code = table["code"].to_numpy()
         c, chance = np.zeros(len(code), np.int64), np.zeros(len(code))
         c[code] = table["c"].to_numpy()
-        chance[code] = (1 - new) * c[code] / max(total, 1) + new * 10.0 ** table["spelt"].to_numpy()
+        chance[code] = (1 - new) * c[code] / max(total, 1) + new * 10.0 ** table["spelt"].to_numpy().astype(float)
         chance = np.maximum(chance, 1e-300)
         lists = texts["codes"].combine_chunks()
         codes, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
