@@ -23,7 +23,7 @@ _GATES = 8
 _STEP = 0.3
 _BATCH = 1 << 12
 # Text that shares one list of words; longer chunks repeat fewer words.
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 16 << 20
 # Share of probability given to a text's own earlier words once there are many, and how many that takes.
 _MEMORY, _MEMORY_WORDS = 0.5, 150
 
