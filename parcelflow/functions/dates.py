@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 DATE_LO = _dt.datetime(1989, 12, 31, 0, 0, 0)
 DATE_HI = _dt.datetime(2262, 4, 11, 0, 0, 0)
 
-_DATE_RE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-_DATETIME_RE = r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{1,2}):([0-9]{1,2})$"
+_DATE_RE = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
+_DATETIME_RE = r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.dates import guard_range, parse_compact_date, parse_compact_datetime
 from parcelflow.functions.keys import row_fingerprint
-from parcelflow.functions.numbers import decimal_to_double, round_half_even_long
+from parcelflow.functions.numbers import (decimal_to_double, exact_decimal,
+                                            round_half_even_long)
 from parcelflow.functions.text import clean_text, digits_only, strip_ws, upper_strip
 from parcelflow.operators.joins import lookup_join
 from parcelflow.workspace import cut_lineage
@@ -102,11 +103,11 @@ def parsed_sale_columns(range_guard: bool = True) -> list[Column]:
         clean_text(_f(8)).alias("street_name"),
         clean_text(_f(9)).alias("locality"),
         digits_only(_f(10)).alias("postcode"),
-        round_half_even_long(_number(11)).alias("land_area_sqm"),
+        round_half_even_long(exact_decimal(strip_ws(_f(11)))).alias("land_area_sqm"),
         clean_text(_f(12)).alias("area_type"),
         g(parse_compact_date(_f(13))).alias("contract_date"),
         g(parse_compact_date(_f(14))).alias("settlement_date"),
-        round_half_even_long(_number(15)).alias("sale_price"),
+        round_half_even_long(exact_decimal(strip_ws(_f(15)))).alias("sale_price"),
         clean_text(_f(16)).alias("zoning"),
         clean_text(_f(17)).alias("property_category"),
         upper_strip(_f(18)).alias("property_description"),

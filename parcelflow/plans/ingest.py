@@ -137,7 +137,8 @@ def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: S
                                 run_dir: str) -> list[str]:
     """Resumable load: one committed append per source year, in ascending order.
 
-    A year whose append is committed is skipped on restart; a year whose append
+    A year whose append is committed is skipped on restart unless files have come
+    since, because the step is named after the year's files; a year whose append
     stopped half-way has no commit marker, so its files are ignored and the
     year is loaded again.  Each year's new rows are computed against the
     target as committed so far, which equals the earliest-year rule.
@@ -146,9 +147,12 @@ def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: S
     parsed = cut_lineage(parsed)
     years = sorted(r.source_year for r in parsed.select("source_year").distinct().collect())
     done = target.committed_steps()
+    files = lines.select("source_year", "file_path").distinct().groupBy("source_year").agg(
+        F.hex(F.bit_xor(F.xxhash64("file_path"))).alias("files"))
+    delivered = {r.source_year: r.files for r in files.collect()}
     batches = []
     for year in years:
-        step = f"records-year-{year}"
+        step = f"records-year-{year}-{delivered[year]}"
         if step in done:
             continue
         rows = with_fingerprint(parsed.where(F.col("source_year") == year)

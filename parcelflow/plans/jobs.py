@@ -644,10 +644,10 @@ def incremental_stage_upsert(spark: SparkSession, d: str) -> DataFrame:
 # --------------------------------------------------------------- streaming
 
 def _line_stream(spark, d):
-    """record_lines read as a stream of Parquet files (whole record files per file)."""
+    """record_lines, one file or a folder of part files, read as a stream in one delivery."""
     from parcelflow.schemas import RECORD_LINE_SCHEMA
     return (spark.readStream.schema(RECORD_LINE_SCHEMA)
-            .option("pathGlobFilter", "record_lines.parquet").parquet(d))
+            .parquet(f"{table_path(d, 'record_lines')}*"))
 
 
 def stream_record_ingest(spark: SparkSession, d: str) -> DataFrame:

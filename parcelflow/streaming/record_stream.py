@@ -5,8 +5,8 @@ micro-batch is handled in ``foreachBatch`` by the same DataFrame steps as the
 batch load: base-name selection, whole-file quarantine, parsing, fingerprints
 and the insert-only rule against the target.  Exactly-once output comes from
 the commit log: a micro-batch's append is committed under its epoch id, so a
-replayed epoch (after a restart from the streaming checkpoint) finds its
-marker and does nothing, and an epoch that stopped before its marker is
+replayed epoch (after a restart from the streaming checkpoint, with the same
+progress folder) finds its marker and does nothing, and an epoch that stopped before its marker is
 redone.  Files already handled are remembered in the commit log too, so a
 file delivered again adds nothing.
 
@@ -20,6 +20,7 @@ batch load's.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelflow.operators.records import (file_table, scan_records, union_batches,
+from parcelflow.operators.records import (base_name, file_table, scan_records, union_batches,
                                           with_fingerprint)
 from parcelflow.plans.ingest import NEW_ROW_SCHEMA, new_rows, split_files
 from parcelflow.schemas import SALE_COLUMNS
@@ -39,7 +40,12 @@ WEEKLY_SCHEMA = T.StructType([T.StructField("week_start", T.DateType()),
                               T.StructField("lga_code", T.StringType()),
                               T.StructField("records", T.LongType())])
 
-_STEP = "stream-epoch-"
+_STEP = "stream-"
+
+
+def _steps_of(progress_dir: str) -> str:
+    """What the steps of one stream begin with: epochs count from 0 in every new stream."""
+    return f"{_STEP}{hashlib.md5(progress_dir.encode()).hexdigest()[:12]}-epoch-"
 
 
 def _seen_files(spark: SparkSession, log: CommitLog) -> DataFrame:
@@ -68,22 +74,37 @@ class RecordStreamLoader:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        step = f"{_STEP}{epoch_id}"
+        step = f"{_steps_of(self.progress_dir)}{epoch_id}"
         log = self.target.log
         if step in log.steps():
             return
         attempt = f"{step}-{uuid.uuid4().hex[:8]}"
-        parsed, files = micro_batch_sales(batch, _seen_files(spark, log))
+        seen = _seen_files(spark, log)
+        parsed, files = micro_batch_sales(batch, seen)
         files_path = f"{self.progress_dir}/files/{attempt}"
         files.write.mode("errorifexists").parquet(files_path)
-        rows = with_fingerprint(parsed.select(*SALE_COLUMNS, "source_year"))
+        name = base_name(F.col("file_path")).alias("_name")
+        named = seen.select("source_year", name).distinct().withColumn("_again", F.lit(True))
+        rows = (with_fingerprint(parsed.select(*SALE_COLUMNS, "source_year", name))
+                .join(named, ["source_year", "_name"], "left"))
         rows_path = f"{self.progress_dir}/new-rows/{attempt}"
-        new_rows(rows, self.target.read()).write.mode("errorifexists").parquet(rows_path)
+        self._new(rows).write.mode("errorifexists").parquet(rows_path)
         self.target.append(spark.read.schema(NEW_ROW_SCHEMA).parquet(rows_path), step,
                            rows_path=rows_path, files_path=files_path)
 
+    def _new(self, rows: DataFrame) -> DataFrame:
+        """Rows to insert: a sale issued again in the year that streams first saw it stays, as in a
+        batch load; one that the target held before, that came in an earlier year or that comes in
+        a file of a name already loaded does not."""
+        spark = rows.sparkSession
+        streamed = F.col("load_batch").startswith(_STEP)
+        fresh = new_rows(rows, self.target.read(with_batch=True).where(~streamed))
+        first = self.inserted(spark).groupBy("unique_row_id").agg(F.min("source_year").alias("_first"))
+        return (fresh.join(first, "unique_row_id", "left")
+                .where("_first is null or (source_year <= _first and _again is null)").select(*NEW_ROW_SCHEMA.names))
+
     def inserted(self, spark: SparkSession) -> DataFrame:
-        """All rows inserted by committed micro-batches, with their source year."""
+        """All rows inserted by committed micro-batches of streams, with their source year."""
         paths = [r.rows_path for r in self.target.log.rows()
                  if r.step.startswith(_STEP) and r.rows_path]
         if not paths:
@@ -107,7 +128,7 @@ class WeeklyVolumeCounter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        step = f"{_STEP}{epoch_id}"
+        step = f"{_steps_of(self.progress_dir)}{epoch_id}"
         log = self._log(spark)
         if step in log.steps():
             return

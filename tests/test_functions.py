@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from parcelflow.functions.classify import property_type, property_type_flag
-from parcelflow.functions.numbers import decimal_to_double, round_half_even_long
+from parcelflow.functions.dates import parse_compact_date
+from parcelflow.functions.numbers import decimal_to_double, exact_decimal, round_half_even_long
 from parcelflow.functions.text import clean_text, strip_ws, upper_strip
 from tests import reference_parser as P
 
@@ -67,3 +68,14 @@ def test_number_parsing_matches_python(spark, values):
     got = [r[0] for r in df.select(round_half_even_long(decimal_to_double(strip_ws(F.col("v")))))
            .collect()]
     assert got == [P._round_even(v) for v in values]
+
+
+def test_values_at_the_edges(spark):
+    numbers = {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "9007199254740993": 9007199254740993,
+               "2.5": 2, "3.5": 4, "1e3": 1000, "-0.5": 0, "x": None}
+    got = spark.createDataFrame([(v,) for v in numbers], "v string").select(
+        "v", round_half_even_long(exact_decimal(F.col("v"))).alias("n")).collect()
+    assert {r.v: r.n for r in got} == numbers
+    dates = spark.createDataFrame([("20240101",), ("20240101\r",), ("20240101\x85",), ("20240101\n",)], "v string")
+    assert [r.d is not None for r in dates.select(parse_compact_date(F.col("v")).alias("d")).collect()] == [
+        True, False, False, False]
