@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from parcelflow.workspace import cut_lineage, new_run_dir
 SHINGLE_CHARS = 8
 # Two lines with a similarity of 0.8 share no band in about 1.4 % of cases.
 BANDS, ROWS = 6, 3
+# The most lines of a bucket that are all compared with each other.
+CROWD = 40
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -54,8 +59,40 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
         F.array(*keys).alias("bands"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _candidates(lines: DataFrame, shared: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of ``lines`` (id, copies, bands, label) to compare, and the lines of crowded buckets.
+
+    A bucket holds the lines that agree in one choice of ``shared`` bands.  All
+    its pairs are compared if it has at most ``CROWD`` lines.  In a crowded one
+    each line is compared with the one that occurs most often, the likely
+    original of the others.  Lines with the same label need no comparison.
+    """
+    keys = [F.xxhash64(F.lit(n), *[F.get("bands", F.lit(i)) for i in some])
+            for n, some in enumerate(combinations(range(BANDS), shared))]
+    filed = lines.select("id", "label", F.explode(F.array(*keys)).alias("key"))
+    sizes = (filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("one"),
+                                      F.max("label").alias("other"))
+             .where("one < other").select("key", "n"))
+    members = cut_lineage(filed.join(sizes, "key").select("key", "id", "label", "n"))
+    few, many = members.where(F.col("n") <= CROWD), members.where(F.col("n") > CROWD)
+    most = (many.join(lines.select("id", "copies"), "id").groupBy("key")
+            .agg(F.max(F.struct("copies", "id", "label")).alias("most")).select("key", "most.id", "most.label"))
+
+    def pairs(one: DataFrame, other: DataFrame) -> DataFrame:
+        return (one.select("key", F.col("id").alias("a"), F.col("label").alias("label_a"))
+                .join(other.select("key", F.col("id").alias("b"), F.col("label").alias("label_b")), "key")
+                .where("label_a <> label_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+    crowded = lines.join(many.select("id").distinct(), "id", "left_semi")
+    return pairs(few, few).union(pairs(many, most)).distinct(), crowded
+
+
+def _verified(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the wanted Jaccard similarity."""
+    pairs = cut_lineage(pairs)
+    places = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sketches, "id")
+    texts = cut_lineage(_lines(docs).join(places.select("id", "doc_id", "line_no"), ["doc_id", "line_no"])
+                        .select("id", "line"))
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # One structure in an array, so that each set is built once for both uses.
     sets = F.array(F.struct(_shingles(F.col("line_a")).alias("a"), _shingles(F.col("line_b")).alias("b")))
@@ -67,24 +104,25 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
 def similar_lines(docs: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
     """(id, component) of the distinct lines that are linked to another one.
 
-    Lines that share a band are candidates.  In each bucket every line is
-    compared with the one that occurs most often, the likely original of the
-    others, so the work grows with the number of lines, never with its square.
-    A line has several buckets and so several such partners.  Two similar lines
-    that are similar to none of their partners stay apart.
+    Lines that share a band are candidates.  Where a band is shared by so many
+    lines that comparing all pairs would grow with their square, such as lines
+    around a common passage, the lines still apart are divided by two bands at
+    once, then by three, until the buckets are small.
     """
-    keys = sketches.select("id", F.explode("bands").alias("band"))
-    shared = (keys.groupBy("band").agg(F.min("id").alias("one"), F.max("id").alias("other"))
-              .where("one < other").select("band"))
-    members = cut_lineage(keys.join(shared, "band").select("band", "id"))
-    lines = cut_lineage(members.select("id").distinct().join(sketches, "id")
-                        .select("id", "doc_id", "line_no", "copies"))
-    texts = cut_lineage(_lines(docs).join(lines, ["doc_id", "line_no"]).select("id", "line"))
-    heads = (members.join(lines.select("id", "copies"), "id").groupBy("band")
-             .agg(F.max(F.struct("copies", "id")).alias("most")).select("band", "most.id"))
-    pairs = (members.toDF("band", "a").join(heads.toDF("band", "b"), "band")
-             .where("a <> b").select("a", "b").distinct())
-    return connected_components(_verified(pairs, texts, min_similarity)).toDF("id", "component")
+    pairs, crowded = _candidates(sketches.withColumn("label", F.col("id")), 1)
+    groups = connected_components(_verified(docs, sketches, pairs, min_similarity)).toDF("id", "component")
+    crowded = cut_lineage(crowded.drop("label").join(groups, "id", "left").select(
+        "id", "copies", "bands", F.coalesce("component", "id").alias("label")))
+    closer = []
+    for shared in range(2, BANDS + 1):
+        if crowded.isEmpty():
+            break
+        pairs, crowded = _candidates(crowded, shared)
+        closer.append(pairs)
+    if closer:
+        links = _verified(docs, sketches, reduce(DataFrame.union, closer).distinct(), min_similarity)
+        groups = connected_components(groups.toDF("a", "b").union(links)).toDF("id", "component")
+    return groups
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:

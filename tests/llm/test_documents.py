@@ -240,6 +240,16 @@ def test_similar_lines_are_dropped_once(spark):
         1: rows[0][1], 2: "short", 3: "", 4: None, 5: "", 6: "new", 7: ""}
 
 
+def test_crowded_buckets_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 4)
+    rng = random.Random(2)
+    passage = prose(rng, 60)
+    around = [f"{prose(rng, 25)} {passage}" for _ in range(30)]
+    rows = [(i, line + end) for i, (line, end) in enumerate((x, e) for e in ("", " on", " he") for x in around)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.text} == set(range(30))
+
+
 def luhn(number):
     digits = [int(c) for c in reversed(number)]
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
