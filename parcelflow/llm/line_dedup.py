@@ -59,11 +59,11 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
         F.array(*keys).alias("bands"))
 
 
-def _candidates(lines: DataFrame, shared: int) -> tuple[DataFrame, DataFrame]:
+def _candidates(lines: DataFrame, shared: int, crowd: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of ``lines`` (id, copies, bands, label) to compare, and the lines of crowded buckets.
 
     A bucket holds the lines that agree in one choice of ``shared`` bands.  All
-    its pairs are compared if it has at most ``CROWD`` lines.  In a crowded one
+    its pairs are compared if it has at most ``crowd`` lines.  In a crowded one
     each line is compared with the one that occurs most often, the likely
     original of the others.  Lines with the same label need no comparison.
     """
@@ -74,7 +74,7 @@ def _candidates(lines: DataFrame, shared: int) -> tuple[DataFrame, DataFrame]:
                                       F.max("label").alias("other"))
              .where("one < other").select("key", "n"))
     members = cut_lineage(filed.join(sizes, "key").select("key", "id", "label", "n"))
-    few, many = members.where(F.col("n") <= CROWD), members.where(F.col("n") > CROWD)
+    few, many = members.where(F.col("n") <= crowd), members.where(F.col("n") > crowd)
     most = (many.join(lines.select("id", "copies"), "id").groupBy("key")
             .agg(F.max(F.struct("copies", "id", "label")).alias("most")).select("key", "most.id", "most.label"))
 
@@ -87,12 +87,8 @@ def _candidates(lines: DataFrame, shared: int) -> tuple[DataFrame, DataFrame]:
     return pairs(few, few).union(pairs(many, most)).distinct(), crowded
 
 
-def _verified(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the wanted Jaccard similarity."""
-    pairs = cut_lineage(pairs)
-    places = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sketches, "id")
-    texts = cut_lineage(_lines(docs).join(places.select("id", "doc_id", "line_no"), ["doc_id", "line_no"])
-                        .select("id", "line"))
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # One structure in an array, so that each set is built once for both uses.
     sets = F.array(F.struct(_shingles(F.col("line_a")).alias("a"), _shingles(F.col("line_b")).alias("b")))
@@ -104,25 +100,30 @@ def _verified(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, min_simila
 def similar_lines(docs: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
     """(id, component) of the distinct lines that are linked to another one.
 
-    Lines that share a band are candidates.  Where a band is shared by so many
-    lines that comparing all pairs would grow with their square, such as lines
-    around a common passage, the lines still apart are divided by two bands at
+    Lines that share a band are candidates.  First each is compared with the
+    most frequent line of its buckets, which joins most copies at little cost.
+    Then the lines of a bucket that are still apart are compared with each
+    other.  Where so many share a band that this would grow with their square,
+    such as lines around a common passage, they are divided by two bands at
     once, then by three, until the buckets are small.
     """
-    pairs, crowded = _candidates(sketches.withColumn("label", F.col("id")), 1)
-    groups = connected_components(_verified(docs, sketches, pairs, min_similarity)).toDF("id", "component")
-    crowded = cut_lineage(crowded.drop("label").join(groups, "id", "left").select(
+    pairs, near = _candidates(sketches.withColumn("label", F.col("id")), 1, crowd=1)
+    near = cut_lineage(near.drop("label"))
+    texts = cut_lineage(_lines(docs).join(near.select("id", "doc_id", "line_no"), ["doc_id", "line_no"])
+                        .select("id", "line"))
+    groups = connected_components(_verified(pairs, texts, min_similarity)).toDF("id", "component")
+    apart = cut_lineage(near.join(groups, "id", "left").select(
         "id", "copies", "bands", F.coalesce("component", "id").alias("label")))
     closer = []
-    for shared in range(2, BANDS + 1):
-        if crowded.isEmpty():
+    for shared in range(1, BANDS + 1):
+        if apart.isEmpty():
             break
-        pairs, crowded = _candidates(crowded, shared)
+        pairs, apart = _candidates(apart, shared, CROWD)
         closer.append(pairs)
-    if closer:
-        links = _verified(docs, sketches, reduce(DataFrame.union, closer).distinct(), min_similarity)
-        groups = connected_components(groups.toDF("a", "b").union(links)).toDF("id", "component")
-    return groups
+    if not closer:
+        return groups
+    links = _verified(reduce(DataFrame.union, closer).distinct(), texts, min_similarity)
+    return connected_components(groups.toDF("a", "b").union(links)).toDF("id", "component")
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
