@@ -37,7 +37,7 @@ from parcelflow.sources.tables import (load_region_seed as _load_seed, read_sale
 from parcelflow.sources.target import SalesTarget
 from parcelflow.sources.yearly import scan_yearly_parquet as _scan_yearly
 from parcelflow.sources.yearly import write_yearly_parquet as _write_yearly
-from parcelflow.workspace import cut_lineage, new_run_dir
+from parcelflow.workspace import new_run_dir
 
 # Defaults of the parameterised reports.
 GROWTH_START, GROWTH_END, GROWTH_TYPE, GROWTH_TOP = 2001, 2024, "UNIT/APARTMENT", 10
@@ -69,8 +69,10 @@ def _staged(spark, d):
 
 
 def _staged_once(spark, d):
-    """Staged sales computed once into the shared folder, for jobs that read them repeatedly."""
-    return cut_lineage(_staged(spark, d))
+    """Staged sales written once to the shared folder, for jobs that read some columns repeatedly."""
+    path = new_run_dir(spark, "staged")
+    _staged(spark, d).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _target(spark, d, run_dir) -> SalesTarget:
