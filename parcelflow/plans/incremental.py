@@ -1,27 +1,24 @@
 """Keeping a stored staged-sales table current without rebuilding it.
 
-The stored table is bucketed by a hash of the raw sale key (the key that
-decides which version of a sale wins).  New target rows touch a set of keys;
-only those keys are re-staged from the target, and only the buckets that hold
-them are rewritten: the upsert commits a new version holding just those
-buckets (see ``VersionedTable``), so untouched buckets are not rewritten and
-nothing is deleted.  Re-applying the same rows restages the same keys to the
-same result, so the upsert is idempotent.
+The stored table consists of layers: the first holds all sales, each later one
+only the sales that a load changed.  A reader takes each sale from the newest
+layer that holds it.  An upsert stages just the sales that the new rows touch,
+so what it writes follows the size of the load and not that of the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelflow.operators.joins import lookup_join
 from parcelflow.operators.staging import classify, dedup_exact, dedup_latest, standard_columns
-from parcelflow.schemas import SALE_KEYS, STAGED_COLUMNS
-from parcelflow.sources.versions import VersionedTable
+from parcelflow.schemas import SALE_KEYS
+from parcelflow.sources.target import CommitLog
 from parcelflow.workspace import cut_lineage
 
-# Number of hash buckets of the stored staged table.
-DEFAULT_BUCKETS = 64
-
 
 def sale_key(cols: list[str] | None = None) -> Column:
     """Stable text key of the raw sale identity (NULL and '' kept apart)."""
@@ -29,25 +26,40 @@ def sale_key(cols: list[str] | None = None) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def _bucket(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _store(rows: DataFrame, location: str, step: str) -> None:
+    """Write a layer, then the marker that makes readers see it."""
+    path = f"{location}/{step}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    spark = rows.sparkSession
+    CommitLog(spark, f"{location}/_commits").commit(None, step, spark.read.parquet(path).count(), path)
 
 
-def write_staged_table(target_rows: DataFrame, location: str,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Stage the whole target into ``location``, with its sale key and bucket."""
-    keyed = _stage_with_key(target_rows)
-    staged_table(target_rows.sparkSession, location).write(
-        keyed.withColumn("bucket", _bucket(F.col("sale_key"), buckets)))
+def write_staged_table(target_rows: DataFrame, location: str) -> DataFrame:
+    """Stage the whole target into ``location``; replaces all earlier layers for its readers."""
+    _store(_stage_with_key(target_rows), location, "whole")
     return read_staged_table(target_rows.sparkSession, location)
 
 
-def staged_table(spark: SparkSession, location: str) -> VersionedTable:
-    return VersionedTable(spark, location, "bucket")
+def compact_staged_table(spark: SparkSession, location: str) -> DataFrame:
+    """Merge the layers into one, to be run now and then since each layer costs readers a join."""
+    _store(read_staged_table(spark, location), location, "whole")
+    return read_staged_table(spark, location)
 
 
 def read_staged_table(spark: SparkSession, location: str) -> DataFrame:
-    return staged_table(spark, location).read()
+    """The current staged sales, with their ``sale_key``."""
+    found, newer = None, None
+    for layer in sorted(CommitLog(spark, f"{location}/_commits").rows(), key=lambda r: -r.seq):
+        rows = spark.read.parquet(layer.rows_path)
+        keys = rows.select("sale_key")
+        if found is None:
+            found, newer = rows, keys
+        else:
+            found = found.unionByName(lookup_join(rows, newer.distinct(), "sale_key", "left_anti"))
+            newer = newer.union(keys)
+        if layer.step == "whole":
+            return found
+    raise FileNotFoundError(f"no staged sales under {location}")
 
 
 def _stage_with_key(target_rows: DataFrame) -> DataFrame:
@@ -59,27 +71,21 @@ def _stage_with_key(target_rows: DataFrame) -> DataFrame:
 
 
 def upsert_staged(spark: SparkSession, location: str, target_rows: DataFrame,
-                  new_rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  new_rows: DataFrame) -> DataFrame:
     """Apply newly loaded target rows to the stored staged table.
 
-    ``target_rows`` is the target after the new rows were appended.  Steps:
-    the touched sale keys; the target rows of those keys re-staged; the
-    untouched rows of the affected buckets kept; both committed as a new
-    version that holds only the affected buckets.
+    ``target_rows`` is the target after the new rows were appended.  The sales
+    that the new rows touch are picked out of the target and the stored table
+    where these are read, and only those that differ from what is stored are
+    written.  Applying the same rows again therefore writes nothing.
     """
-    touched = new_rows.select(sale_key().alias("sale_key")).distinct() \
-        .withColumn("bucket", _bucket(F.col("sale_key"), buckets))
-    keyed_target = target_rows.withColumn("_k", sale_key())
-    affected_rows = keyed_target.join(touched.select(F.col("sale_key").alias("_k")), "_k",
-                                      "left_semi").drop("_k")
-    restaged = _stage_with_key(affected_rows).withColumn(
-        "bucket", _bucket(F.col("sale_key"), buckets))
-    stored = read_staged_table(spark, location)
-    kept = (stored.join(touched.select("bucket").distinct(), "bucket", "left_semi")
-            .join(touched.select("sale_key"), "sale_key", "left_anti"))
-    rebuilt = kept.select(*STAGED_COLUMNS, "sale_key", "bucket").unionByName(
-        restaged.select(*STAGED_COLUMNS, "sale_key", "bucket"))
-    # The rebuilt buckets are computed from the current version before the new
-    # version is committed, so the write never reads what it replaces.
-    staged_table(spark, location).write(cut_lineage(rebuilt))
+    touched = cut_lineage(new_rows.select(*SALE_KEYS).distinct())
+    wanted = touched.toDF(*[f"touched_{c}" for c in SALE_KEYS])
+    same = [target_rows[c].eqNullSafe(wanted[f"touched_{c}"]) for c in SALE_KEYS]
+    restaged = _stage_with_key(lookup_join(target_rows, wanted, same, "left_semi"))
+    stored = lookup_join(read_staged_table(spark, location), touched.select(sale_key().alias("sale_key")),
+                         "sale_key", "left_semi")
+    changed = cut_lineage(restaged.subtract(stored.select(restaged.columns)))
+    if not changed.isEmpty():
+        _store(changed, location, "changes")
     return read_staged_table(spark, location)

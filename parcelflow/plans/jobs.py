@@ -11,8 +11,6 @@ written.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +18,12 @@ from pyspark.sql import types as T
 from parcelflow.functions.classify import property_type, property_type_flag
 from parcelflow.functions.dates import parse_compact_date, parse_compact_datetime
 from parcelflow.operators import analytics as A
+from parcelflow.operators import audit as AU
 from parcelflow.operators import dimensions as D
 from parcelflow.operators import quality as Q
 from parcelflow.operators import records as R
 from parcelflow.operators import staging as S
+from parcelflow.operators import valuation as V
 from parcelflow.operators.clusters import property_identity_clusters as _clusters
 from parcelflow.operators.repeat_sales import repeat_sales_index as _rsi
 from parcelflow.plans import ingest as I
@@ -77,9 +77,8 @@ def _staged_once(spark, d):
 
 def _target(spark, d, run_dir) -> SalesTarget:
     """A target whose existing rows are the folder's sale history."""
-    db = f"sales_{uuid.uuid4().hex[:8]}"
     return SalesTarget(spark, f"{run_dir}/target", history=[table_path(d, "sale_history")]) \
-        .ensure(db, "sale_history")
+        .ensure("sales", "sale_history")
 
 
 def _scanned(spark, d):
@@ -151,9 +150,7 @@ def ensure_sales_table(spark: SparkSession, d: str) -> DataFrame:
     (the existing sale history is left untouched).
     """
     run = new_run_dir(spark, "ensure-target")
-    target = _target(spark, d, run)
-    target.ensure(target.table.split(".")[0], target.table.split(".")[1])
-    return target.read()
+    return _target(spark, d, run).read()
 
 
 def merge_insert_only(spark: SparkSession, d: str) -> DataFrame:
@@ -198,8 +195,8 @@ def export_csv(spark: SparkSession, d: str) -> DataFrame:
 
 
 def load_region_seed(spark: SparkSession, d: str) -> DataFrame:
-    """The postcode-to-region lookup with postcodes kept as text."""
-    return _seed(spark, d)
+    """The postcode-to-region lookup with postcodes kept as text, stored as the table region_lookup."""
+    return M.materialize(_seed(spark, d), "region_lookup", "table", new_run_dir(spark, "region-lookup"))
 
 
 # ------------------------------------------------------------ record files
@@ -575,6 +572,26 @@ def property_identity_clusters(spark: SparkSession, d: str) -> DataFrame:
     return _clusters(_staged_once(spark, d))
 
 
+def comparable_sales(spark: SparkSession, d: str) -> DataFrame:
+    """The five latest earlier sales like each sale, as evidence for a valuation."""
+    return V.comparable_sales(_staged_once(spark, d))
+
+
+def estimate_sale_prices(spark: SparkSession, d: str) -> DataFrame:
+    """Price estimates for sales since 2020, learnt from all earlier ones."""
+    return V.estimate_sale_prices(_staged_once(spark, d))
+
+
+def sale_corrections(spark: SparkSession, d: str) -> DataFrame:
+    """Sales whose price changed after they were first issued, to audit what staging overrides."""
+    return AU.sale_corrections(_history(spark, d))
+
+
+def volume_completeness(spark: SparkSession, d: str) -> DataFrame:
+    """Reported and expected sales per contract month, so that recent volumes are read correctly."""
+    return AU.volume_completeness(_history(spark, d))
+
+
 # ------------------------------------------------------------ whole chains
 
 def _load_everything(spark, d, run):
@@ -587,17 +604,31 @@ def _load_everything(spark, d, run):
     return target, rec, arc
 
 
-def full_refresh(spark: SparkSession, d: str) -> DataFrame:
-    """The whole chain: load record files, then archives, stage, build and store the models,
-    run the data tests and the quality report; returns the staged rows.
-    """
-    run = new_run_dir(spark, "full-refresh")
+def _refreshed(spark, d, run):
+    """Load, stage, store the models and reports; returns the target and the staged rows."""
     target, _, _ = _load_everything(spark, d, run)
     seed = _seed(spark, d)
     staged = M.stage_to_table(target.read(), f"{run}/staged_sales")
     models, _ = M.materialize_models(spark, target.read(), seed, run, staged=staged)
     M.write_reports(models, seed, run)
-    return staged
+    return target, staged
+
+
+def full_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The whole chain: load record files, then archives, stage, build and store the models,
+    run the data tests and the quality report; returns the staged rows.
+    """
+    return _refreshed(spark, d, new_run_dir(spark, "full-refresh"))[1]
+
+
+def publish_star_schema(spark: SparkSession, d: str) -> DataFrame:
+    """The whole chain, then the star schema, target and region lookup as lasting named tables;
+    returns each table's size and the fact keys that its dimension lacks.
+    """
+    run = new_run_dir(spark, "star-schema")
+    target, staged = _refreshed(spark, d, run)
+    return M.publish_star_schema(staged, target, _seed(spark, d), read_table(spark, d, "lga_names"),
+                                 f"{run}/published")
 
 
 def reconcile_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -640,7 +671,7 @@ def incremental_stage_upsert(spark: SparkSession, d: str) -> DataFrame:
     res = I.ingest_record_files(spark, _lines(spark, d), target, f"{run}/load")
     new = res.inserted.select(*TARGET_COLUMNS)
     out = upsert_staged(spark, location, target.read(), new)
-    return out.select(*[c for c in out.columns if c not in ("sale_key", "bucket")])
+    return out.drop("sale_key")
 
 
 # --------------------------------------------------------------- streaming

@@ -1,0 +1,26 @@
+"""Lasting named tables that are replaced in place without deleting files."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+
+def replace_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Store ``df`` below ``location`` and make the catalog table ``name`` refer to it.
+
+    The rows are written to a new folder first, and the name moves there once
+    they are complete.  Readers therefore see the old rows or the new ones, and
+    a write that stops half-way changes nothing.  Superseded folders stay for a
+    retention job.
+    """
+    spark = df.sparkSession
+    path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    return spark.table(name)

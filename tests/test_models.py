@@ -19,10 +19,10 @@ from parcelflow.operators.clusters import NODE_COLUMNS, property_identity_cluste
 from parcelflow.operators.repeat_sales import repeat_sales_index
 from parcelflow.plans import ingest as I
 from parcelflow.plans import jobs
-from parcelflow.plans.incremental import upsert_staged, write_staged_table
+from parcelflow.plans.incremental import compact_staged_table, upsert_staged, write_staged_table
 from parcelflow.schemas import STAGED_COLUMNS, TARGET_COLUMNS
 from parcelflow.sources.tables import load_region_seed, read_sale_history
-from parcelflow.sources.target import SalesTarget
+from parcelflow.sources.target import CommitLog, SalesTarget
 from parcelflow.workspace import new_run_dir
 from tests.compare import assert_same_rows, rows_of
 
@@ -133,8 +133,13 @@ def test_incremental_upsert_equals_full_restage(spark, small_dir):
     once = upsert_staged(spark, location, target.read(), new)
     expected = rows_of(S.stage_sales(target.read()), STAGED_COLUMNS)
     assert_same_rows(rows_of(once, STAGED_COLUMNS), expected)
+    log = CommitLog(spark, f"{location}/_commits")
+    layers = {r.step: r.rows for r in log.rows()}
+    assert 0 < layers["changes"] <= new.count() < layers["whole"]
     twice = upsert_staged(spark, location, target.read(), new)
     assert_same_rows(rows_of(twice, STAGED_COLUMNS), expected)
+    assert len(log.rows()) == 2
+    assert_same_rows(rows_of(compact_staged_table(spark, location), STAGED_COLUMNS), expected)
 
 
 def test_csv_keeps_empty_and_null_apart(spark):
