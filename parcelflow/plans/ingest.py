@@ -21,7 +21,7 @@ from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, excluded_f
                                           parse_sales_raw, scan_records, union_batches,
                                           with_fingerprint)
 from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS, TARGET_SCHEMA
-from parcelflow.sources.archives import expand_archives, member_lines, select_data_files
+from parcelflow.sources.archives import checked_members, expand_archives, member_lines, select_data_files
 from parcelflow.sources.target import SalesTarget
 from parcelflow.sources.yearly import scan_yearly_parquet, write_yearly_parquet
 from parcelflow.operators.joins import lookup_join
@@ -172,21 +172,20 @@ def archive_files(spark: SparkSession, archives: DataFrame, run_dir: str) -> tup
     """Expanded, selected archive members split into lines, and their rejects.
 
     The expansion is written once to the run folder: the selection needs all
-    member names before the kept members' lines are read.
+    member names before the kept members' lines are read.  Only paths take part
+    in it; the members are then filtered where they are read.
     """
     members = expand_archives(archives)
     members.write.mode("errorifexists").parquet(f"{run_dir}/members")
     members = spark.read.parquet(f"{run_dir}/members")
-    chosen = select_data_files(members).select("archive_id", "member_path")
-    kept = members.join(chosen, ["archive_id", "member_path"], "left_semi")
-    lines = member_lines(kept)
-    files = lines.select("archive_id", "archive_year", "member_path", "file_valid_utf8",
-                         "file_short_record").dropDuplicates(["archive_id", "member_path"])
-    rejected = files.where(~F.col("file_valid_utf8") | F.col("file_short_record")).select(
+    chosen = cut_lineage(select_data_files(members).select("archive_id", "member_path"))
+    checked = checked_members(lookup_join(members, chosen, ["archive_id", "member_path"], "left_semi"))
+    bad = ~F.col("file_valid_utf8") | F.col("file_short_record")
+    rejected = checked.where(bad).select(
         F.col("member_path").alias("file_path"), F.col("archive_year").alias("source_year"),
-        F.when(~F.col("file_valid_utf8"), INVALID_UTF8).otherwise(SHORT_RECORD).alias("reason"))
-    good = lines.where(F.col("file_valid_utf8") & ~F.col("file_short_record"))
-    return good, rejected
+        F.when(~F.col("file_valid_utf8"), INVALID_UTF8).otherwise(SHORT_RECORD).alias("reason"),
+        "archive_id").distinct().drop("archive_id")
+    return member_lines(checked.where(~bad)), rejected
 
 
 def archive_batch(spark: SparkSession, archives: DataFrame, run_dir: str,

@@ -365,3 +365,13 @@ def test_earliest_archive_year_wins(spark):
     assert [(r.source_year, r.processed_datetime.day) for r in got] == [(2023, 8)]
     assert target.read().count() == 1
     assert I.ingest_archives(spark, archives, target, f"{run}/again").inserted.count() == 0
+
+
+def test_archive_contents_are_not_shuffled_after_selection(spark, small_dir):
+    archives = spark.read.parquet(f"{small_dir}/sale_archives.parquet")
+    good, rejected = I.archive_files(spark, archives, new_run_dir(spark, "test-archives"))
+    plan = good._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    shuffles = [row for row in rejected._jdf.queryExecution().executedPlan().toString().splitlines()
+                if "Exchange hashpartitioning" in row]
+    assert shuffles and not any("content" in row for row in shuffles)
