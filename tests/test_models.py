@@ -209,6 +209,17 @@ def test_approximations_within_bounds(spark, small_dir, staged_pdf):
         e = exact_rows[(r.year, r.property_type, r.gccsa_name)]
         assert (r.sales, r.priced) == (e.sales, e.priced)
         assert (r.approx_median is None) == (e.median_price is None)
+    seed = load_region_seed(spark, f"{small_dir}/postcode_regions.parquet")
+    sales = D.with_region(A.dated_sales(S.stage_sales(read_sale_history(spark, small_dir))), seed)
+    prices = {(r.year, r.property_type, r.gccsa_name): r.prices for r in sales.groupBy(
+        "year", "property_type", "gccsa_name").agg(F.sort_array(F.collect_list("sale_price")).alias("prices"))
+        .collect()}
+    for r in med:
+        found = prices[(r.year, r.property_type, r.gccsa_name)]
+        if found:
+            ranks = [i + 1 for i, price in enumerate(found) if price == r.approx_median]
+            allowed = max(1, 0.01 * len(found))
+            assert min(abs(rank - math.ceil(len(found) / 2)) for rank in ranks) <= allowed
 
 
 def test_streamed_load_equals_batch_load(spark, small_dir):
@@ -278,3 +289,32 @@ def test_clusters_on_a_long_chain(spark):
     members = spark.createDataFrame(links, "node_key string, group_key string")
     labels = {r.node_key: r.label for r in connected_labels(members, nodes).collect()}
     assert set(labels.values()) == {"n000"} and len(labels) == n
+
+
+def test_relationship_check_finds_orphans(spark):
+    # Made-up keys: one with a parent, one without (twice), one NULL.
+    child = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "k string")
+    parent = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "p string")
+    assert [r.k for r in Q.check_relationships(child, "k", parent, "p").collect()] == ["b", "b"]
+
+
+def test_reconciled_counts_match_the_single_jobs(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/record_lines.parquet").select("file_path", "source_year").toPandas()
+    data = lines[lines["file_path"].str.lower().str.endswith(".dat")]
+    names = data["file_path"].str.rsplit("/", n=1).str[-1]
+    chosen = set(data.groupby([data["source_year"], names])["file_path"].max())
+    rejected = {r.file_path for r in jobs.quarantine_files(spark, small_dir).select("file_path").collect()}
+
+    def accepted(job):
+        return sum(r.file_path in chosen - rejected for r in job(spark, small_dir).select("file_path").collect())
+
+    before = read_sale_history(spark, small_dir)
+    inserted = jobs.ingest_record_files(spark, small_dir).select(*TARGET_COLUMNS)
+    residential = accepted(jobs.filter_residential)
+    expected = {
+        "lines_read": len(data), "files_rejected": len(chosen & rejected),
+        "sale_records": accepted(jobs.filter_sale_records), "residential_records": residential,
+        "parsed_rows": residential, "target_before": before.count(), "inserted_rows": inserted.count(),
+        "target_after": before.count() + inserted.count(),
+        "staged_rows": S.stage_sales(before.select(*TARGET_COLUMNS).unionByName(inserted)).count()}
+    assert {r.stage: r.rows for r in jobs.reconcile_counts(spark, small_dir).collect()} == expected

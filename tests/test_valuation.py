@@ -75,6 +75,7 @@ def test_published_star_schema(spark, small_dir):
     later = spark.newSession()
     assert all(later.table(name).count() == r.row_count for name, r in report.items())
     facts = later.table("fact_sales")
+    assert facts.count() == stage_sales(later.table("sales_target")).count()
     for table, key in [("dim_location", "location_id"), ("dim_property", "property_id"), ("dim_lga", "lga_code")]:
         known = {r[0] for r in later.table(table).select(key).collect()}
         keys = [r[0] for r in facts.select(key).collect()]
