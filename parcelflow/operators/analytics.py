@@ -182,13 +182,15 @@ def sale_pairs(staged: DataFrame) -> DataFrame:
     """Each sale with its predecessor of the same (property_id, unit_number).
 
     Blank identifiers and sales without date or price are left out; the NULL
-    unit is its own value.  Keeps every staged column of the later sale and
-    adds ``prev_contract_date`` and ``prev_price``.  The predecessor comes from
+    unit is its own value.  Keeps the later sale's keys, dates, price and
+    postcode and adds ``prev_contract_date`` and ``prev_price``.  The predecessor comes from
     ``sequences.lag_within``, so even an identifier shared by a very large
     number of sales is split across tasks.
     """
     sales = staged.where(F.col("property_id").isNotNull() & (F.col("property_id") != "")
-                         & F.col("contract_date").isNotNull() & F.col("sale_price").isNotNull())
+                         & F.col("contract_date").isNotNull() & F.col("sale_price").isNotNull()).select(
+        "unique_row_id", "property_id", "unit_number", "contract_date", "settlement_date",
+        "processed_datetime", "sale_price", "postcode")
     order = [F.col("contract_date").asc(), F.col("settlement_date").asc_nulls_last(),
              F.col("processed_datetime").asc_nulls_last(), F.col("sale_price").asc(),
              F.col("unique_row_id").asc()]
