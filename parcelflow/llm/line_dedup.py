@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +11,10 @@ from parcelflow.workspace import cut_lineage, new_run_dir
 SHINGLE_CHARS = 8
 # Two lines with a similarity of 0.8 share no band in about 1.4 % of cases.
 BANDS, ROWS = 6, 3
-# The most lines of a bucket that are all compared with each other.
-CROWD = 40
+# Lines that one task compares with as many others.
+BLOCK = 1000
+# 64-bit words of the bitmaps that rule out most pairs before their shingles are compared.
+WORDS = 32
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -59,32 +58,51 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
         F.array(*keys).alias("bands"))
 
 
-def _candidates(lines: DataFrame, shared: int, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of ``lines`` (id, copies, bands, label) to compare, and the lines of crowded buckets.
-
-    A bucket holds the lines that agree in one choice of ``shared`` bands.  All
-    its pairs are compared if it has at most ``crowd`` lines.  In a crowded one
-    each line is compared with the one that occurs most often, the likely
-    original of the others.  Lines with the same label need no comparison.
-    """
-    keys = [F.xxhash64(F.lit(n), *[F.get("bands", F.lit(i)) for i in some])
-            for n, some in enumerate(combinations(range(BANDS), shared))]
-    filed = lines.select("id", "label", F.explode(F.array(*keys)).alias("key"))
+def _filed(lines: DataFrame) -> DataFrame:
+    """``lines`` (id, label, keys, ...) once for each key that holds several labels, with its number n of lines."""
+    filed = lines.withColumn("key", F.explode("keys")).drop("keys")
     sizes = (filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("one"),
                                       F.max("label").alias("other"))
              .where("one < other").select("key", "n"))
-    members = cut_lineage(filed.join(sizes, "key").select("key", "id", "label", "n"))
-    few, many = members.where(F.col("n") <= crowd), members.where(F.col("n") > crowd)
-    most = (many.join(lines.select("id", "copies"), "id").groupBy("key")
-            .agg(F.max(F.struct("copies", "id", "label")).alias("most")).select("key", "most.id", "most.label"))
+    return cut_lineage(filed.join(sizes, "key"))
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
-    def pairs(one: DataFrame, other: DataFrame) -> DataFrame:
-        return (one.select("key", F.col("id").alias("a"), F.col("label").alias("label_a"))
-                .join(other.select("key", F.col("id").alias("b"), F.col("label").alias("label_b")), "key")
-                .where("label_a <> label_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
-    crowded = lines.join(many.select("id").distinct(), "id", "left_semi")
-    return pairs(few, few).union(pairs(many, most)).distinct(), crowded
+def _bitmaps(texts: DataFrame) -> DataFrame:
+    """(id, size, bits) of ``texts`` (id, line): the most shingles a line can have, and a bit set for each."""
+    hashed = texts.select("id", F.greatest(F.length("line") - SHINGLE_CHARS + 1, F.lit(1)).alias("size"),
+                          F.explode(_shingles(F.col("line"))).alias("shingle")).select(
+        "id", "size", F.xxhash64("shingle").alias("s"))
+    placed = hashed.select("id", "size", F.expr("shiftleft(1L, int(s & 63))").alias("bit"),
+                           F.pmod(F.shiftright("s", 6), F.lit(WORDS)).alias("word"))
+    words = [F.bit_or(F.when(F.col("word") == w, F.col("bit")).otherwise(F.lit(0))) for w in range(WORDS)]
+    return placed.groupBy("id").agg(F.max("size").alias("size"), F.array(*words).alias("bits"))
+
+
+def _still_apart(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``lines`` (id, label, key, n, size, bits) that hold all similar ones of a bucket.
+
+    Every line meets every other of its bucket that has another label.  A large
+    bucket is cut into blocks, and every two blocks meet on their own, so no
+    task grows with the bucket.  A bit set in one bitmap alone stands for a
+    shingle that the other line lacks; similar lines have few of these for
+    their size, so only pairs that cannot be similar are left out.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    members = lines.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("last", blocks - 1)
+    rows = members.select("key", "id", "label", "size", "bits", F.col("own").alias("i"),
+                          F.explode(F.sequence("own", "last")).alias("j"))
+    columns = members.select("key", *[F.col(c).alias(f"{c}2") for c in ("id", "label", "size", "bits")],
+                             F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("i"), F.col("own").alias("j"))
+    once = (F.col("i") < F.col("j")) | (F.col("id") < F.col("id2"))
+    differ = sum(F.bit_count(F.col("bits")[w].bitwiseXOR(F.col("bits2")[w])) for w in range(WORDS))
+    # The small term keeps pairs that are exactly as similar as wanted.
+    close = (1 + min_similarity) * differ <= (1 - min_similarity) * (F.col("size") + F.col("size2")) + 1e-6
+    return (rows.join(columns, ["key", "i", "j"]).where((F.col("label") != F.col("label2")) & once & close)
+            .select(*_pair("id", "id2")).distinct())
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -101,28 +119,24 @@ def similar_lines(docs: DataFrame, sketches: DataFrame, min_similarity: float) -
     """(id, component) of the distinct lines that are linked to another one.
 
     Lines that share a band are candidates.  First each is compared with the
-    most frequent line of its buckets, which joins most copies at little cost.
-    Then the lines of a bucket that are still apart are compared with each
-    other.  Where so many share a band that this would grow with their square,
-    such as lines around a common passage, they are divided by two bands at
-    once, then by three, until the buckets are small.
+    most frequent line of its buckets, the likely original of the others, which
+    joins most copies at little cost.  Lines that still share a bucket with one
+    they are not joined to are then compared with all of these, however many
+    share the bucket.
     """
-    pairs, near = _candidates(sketches.withColumn("label", F.col("id")), 1, crowd=1)
-    near = cut_lineage(near.drop("label"))
+    members = _filed(sketches.select("id", "copies", F.col("bands").alias("keys"), F.col("id").alias("label")))
+    heads = members.groupBy("key").agg(F.max(F.struct("copies", "id")).alias("head")).select(
+        "key", F.col("head.id").alias("head"))
+    pairs = members.join(heads, "key").where("id <> head").select(*_pair("id", "head")).distinct()
+    near = sketches.join(members.select("id").distinct(), "id", "left_semi")
     texts = cut_lineage(_lines(docs).join(near.select("id", "doc_id", "line_no"), ["doc_id", "line_no"])
                         .select("id", "line"))
     groups = connected_components(_verified(pairs, texts, min_similarity)).toDF("id", "component")
-    apart = cut_lineage(near.join(groups, "id", "left").select(
-        "id", "copies", "bands", F.coalesce("component", "id").alias("label")))
-    closer = []
-    for shared in range(1, BANDS + 1):
-        if apart.isEmpty():
-            break
-        pairs, apart = _candidates(apart, shared, CROWD)
-        closer.append(pairs)
-    if not closer:
-        return groups
-    links = _verified(reduce(DataFrame.union, closer).distinct(), texts, min_similarity)
+    labelled = near.join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("label"), F.col("bands").alias("keys"))
+    apart = _filed(labelled)
+    bitmaps = cut_lineage(_bitmaps(texts.join(apart.select("id").distinct(), "id", "left_semi")))
+    links = _verified(_still_apart(apart.join(bitmaps, "id"), min_similarity), texts, min_similarity)
     return connected_components(groups.toDF("a", "b").union(links)).toDF("id", "component")
 
 

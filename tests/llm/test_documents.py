@@ -241,7 +241,7 @@ def test_similar_lines_are_dropped_once(spark):
 
 
 def test_crowded_buckets_are_divided(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "CROWD", 4)
+    monkeypatch.setattr(line_dedup, "BLOCK", 4)
     rng = random.Random(2)
     passage = prose(rng, 60)
     around = [f"{prose(rng, 25)} {passage}" for _ in range(30)]
@@ -250,6 +250,34 @@ def test_crowded_buckets_are_divided(spark, monkeypatch):
     assert {r.doc_id for r in found if r.text} == set(range(30))
 
 
+def shingle_set(line):
+    return {line[i:i + 8] for i in range(max(len(line) - 7, 1))}
+
+
+def test_crowded_buckets_match_brute_force(spark):
+    """Made-up lines around one passage: all share buckets, few are similar."""
+    rng = random.Random(4)
+    passage = prose(rng, 40)
+    lines = []
+    for _ in range(150):
+        own = prose(rng, 12).split()
+        lines.append(" ".join([*own, passage]))
+        own[rng.randrange(12)], own[rng.randrange(12)] = prose(rng, 2).split()
+        lines.append(" ".join([*own, passage, prose(rng, 3)]))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sketches = line_dedup.sketch_lines(docs).localCheckpoint()
+    found = {r.doc_id: r.component for r in line_dedup.similar_lines(docs, sketches, 0.8).join(sketches, "id").collect()}
+    bands = {r.doc_id: set(r.bands) for r in sketches.collect()}
+    sets = [shingle_set(x) for x in lines]
+    group = list(range(len(lines)))
+    for a, b in combinations(group[:], 2):
+        if bands[a] & bands[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            group = [group[a] if g == group[b] else g for g in group]
+    expected = {frozenset(i for i, h in enumerate(group) if h == g) for g in group if group.count(g) > 1}
+    assert len(expected) > 20
+    assert {frozenset(i for i in found if found[i] == c) for c in found.values()} == expected
+
+
 def luhn(number):
     digits = [int(c) for c in reversed(number)]
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
