@@ -23,9 +23,9 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.trim("line") != ""))
 
 
-def _shingles(line: Column, start: str = "") -> Column:
+def _shingles(line: Column) -> Column:
     """A line's character shingles; the whole line if it is shorter than one."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s){start}(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
     return F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(found)
 
 
@@ -37,16 +37,14 @@ def _identity(line: Column) -> list[Column]:
 def sketch_lines(docs: DataFrame) -> DataFrame:
     """Every distinct line: its first place (doc_id, line_no), copies and band keys.
 
-    The signature takes the shingles that start a word.  They are chosen by
-    their own content, so they are shared in the same proportion as all, at a
-    sixth of the work.  Each of its values is the shingle hash nearest, by
-    exclusive or, to one of several fixed points.
+    The signature takes all shingles of the line.  Each of its values is the
+    shingle hash nearest, by exclusive or, to one of several fixed points.
     """
     lines = _lines(docs)
     first = (lines.select("doc_id", "line_no", *_identity(F.col("line"))).groupBy("h1", "h2")
              .agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.count(F.lit(1)).alias("copies")))
     hashes = lines.select(*_identity(F.col("line")), F.explode(
-        _shingles(F.col("line"), "(?:^|(?<= ))")).alias("shingle")).select(
+        _shingles(F.col("line"))).alias("shingle")).select(
         "h1", "h2", F.xxhash64("shingle").alias("s"))
     points = [F.xxhash64(F.lit(f"point {i}")) for i in range(BANDS * ROWS)]
     signed = hashes.groupBy("h1", "h2").agg(*[

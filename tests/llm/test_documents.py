@@ -278,6 +278,15 @@ def test_crowded_buckets_match_brute_force(spark):
     assert {frozenset(i for i in found if found[i] == c) for c in found.values()} == expected
 
 
+def test_lines_without_spaces_are_compared_whole(spark):
+    """Made-up lines that differ in their first characters only."""
+    rng = random.Random(5)
+    line = prose(rng, 60).replace(" ", "")
+    rows = [(1, "日本" + line), (2, "東京" + line), (3, "日本" + prose(rng, 60).replace(" ", ""))]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "", 3: rows[2][1]}
+
+
 def luhn(number):
     digits = [int(c) for c in reversed(number)]
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
