@@ -10,13 +10,14 @@ that finds them must not see its own output.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, excluded_files, file_table,
+from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, base_name, excluded_files, file_table,
                                           filter_residential, filter_sale_records, parse_sales,
                                           parse_sales_raw, scan_records, union_batches,
                                           with_fingerprint)
@@ -142,6 +143,10 @@ def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: S
     stopped half-way has no commit marker, so its files are ignored and the
     year is loaded again.  Each year's new rows are computed against the
     target as committed so far, which equals the earliest-year rule.
+
+    Files that come later for a loaded year add their rows as if all had come at
+    once: a sale issued again stays, since the year's own earlier batches are
+    not compared.  A file that brings a loaded name again adds only new sales.
     """
     parsed, _ = record_file_batch(lines)
     parsed = cut_lineage(parsed)
@@ -155,12 +160,24 @@ def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: S
         step = f"records-year-{year}-{delivered[year]}"
         if step in done:
             continue
-        rows = with_fingerprint(parsed.where(F.col("source_year") == year)
-                                .select(*SALE_COLUMNS, "source_year"))
+        earlier = [r for r in target.log.rows() if r.step.startswith(f"records-year-{year}-") and r.files_path]
+        of_year = parsed.where(F.col("source_year") == year)
+        rows = with_fingerprint(of_year.select(*SALE_COLUMNS, "source_year", "file_path"))
+        present = target.read(with_batch=True)
+        if earlier:
+            files = spark.read.schema("file_path string").parquet(*[r.files_path for r in earlier])
+            rows = rows.join(files.distinct(), "file_path", "left_anti").withColumn("name", base_name(F.col("file_path")))
+            names = files.select(base_name(F.col("file_path")).alias("name")).distinct()
+            others = present.where(~F.col("load_batch").isin([r.load_batch for r in earlier]))
+            new = merge_insert_only(others, rows.join(names, "name", "left_anti")).select(*TARGET_COLUMNS).union(
+                merge_insert_only(present, rows.join(names, "name", "left_semi")).select(*TARGET_COLUMNS))
+        else:
+            new = merge_insert_only(present, rows).select(*TARGET_COLUMNS)
         staged_path = f"{run_dir}/{step}-new-rows"
-        merge_insert_only(target.read(), rows).select(*TARGET_COLUMNS) \
-            .write.mode("errorifexists").parquet(staged_path)
-        batch, _ = target.append(spark.read.schema(TARGET_SCHEMA).parquet(staged_path), step)
+        new.write.mode("errorifexists").parquet(staged_path)
+        files_path = f"{target.location}/_files/{step}-{uuid.uuid4().hex[:12]}"
+        of_year.select("file_path").distinct().write.parquet(files_path)
+        batch, _ = target.append(spark.read.schema(TARGET_SCHEMA).parquet(staged_path), step, files_path=files_path)
         batches.append(batch)
     return batches
 
