@@ -17,8 +17,8 @@ from parcelflow.workspace import cut_lineage, new_run_dir
 
 # Stands for the end of a text among its words; no word holds white space.
 END = "\n"
-_ORDERS = 4
-_SLOTS = 1 << 15
+_ORDERS = 6
+_SLOTS = 1 << 17
 _GATES = 8
 _STEP = 0.3
 _BATCH = 1 << 12
@@ -31,7 +31,7 @@ _MEMORY, _MEMORY_WORDS = 0.5, 150
 class Spelling:
     """Probability of a word's letters, bit by bit.
 
-    Four predictors look at the last one to four letters, hashed with the bits
+    Six predictors look at the last one to six letters, hashed with the bits
     of the letter so far.  Their log odds are added with weights that
     a gate, the place in the word, selects.
     """
@@ -58,7 +58,7 @@ class Spelling:
         for bit in range(7, -1, -1):
             so_far = (text[at] | 256) >> bit + 1
             mixed = (before * 256 + so_far).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            slots = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(49)).astype(np.int64) + np.arange(_ORDERS)[:, None] * _SLOTS
+            slots = ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(47)).astype(np.int64) + np.arange(_ORDERS)[:, None] * _SLOTS
             yield slots, text[at] >> bit & 1, gate, word
 
     def _chance(self, slots: np.ndarray, gate: np.ndarray) -> np.ndarray:

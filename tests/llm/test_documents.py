@@ -250,6 +250,11 @@ def test_crowded_buckets_are_divided(spark, monkeypatch):
     assert {r.doc_id for r in found if r.text} == set(range(30))
 
 
+def test_spelling_sees_six_letters():
+    last = [[slots[:, -2] for slots, *_ in context_mixing.Spelling.bits([word])] for word in ("xabcdeq", "yabcdeq")]
+    assert all((a != b).any() for a, b in zip(*last))
+
+
 def shingle_set(line):
     return {line[i:i + 8] for i in range(max(len(line) - 7, 1))}
 
