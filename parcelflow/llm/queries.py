@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm import (context_mixing, language_id, line_dedup, packing, pseudonyms, repetition,
-                            simhash, viterbi, voronoi_knn)
+from parcelflow.llm import (context_mixing, language_id, line_dedup, merkle, packing, pseudonyms, repetition,
+                            sharding, simhash, viterbi, voronoi_knn, whitening)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,14 @@ def _held_out(folds: int, fold: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def _whole_vectors(spark: SparkSession, data_dir: str, scale: int, shift: int = 0) -> DataFrame:
+    """The embeddings in whole numbers, without those that hold a missing or non-finite value."""
+    table = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long") + shift)
+    return table.where(F.col("embedding").isNotNull() & ~bad).select("vec_id", whole.alias("vector"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 2,048 tokens."""
     return packing.pack_documents(_documents(spark, data_dir))
@@ -43,10 +51,7 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings, by inner product, of every hundredth one."""
-    table = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long"))
-    vectors = table.where(F.col("embedding").isNotNull() & ~bad).select("vec_id", whole.alias("vector"))
+    vectors = _whole_vectors(spark, data_dir, 1024)
     return voronoi_knn.nearest_by_product(vectors, vectors.where("vec_id % 100 = 0"))
 
 
@@ -78,3 +83,36 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a hash tree, and whether a copy received in part altered proves true.
+
+    The altered copies stand for a faulty transfer: one document in seven has a
+    character count that is one too high.
+    """
+    def leaf(n_chars):
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.col("n_chars")
+    manifest = merkle.dataset_manifest(_documents(spark, data_dir).select(
+        F.col("doc_id").alias("key"), F.col("lang").alias("part"), leaf(n_chars).alias("leaf"),
+        leaf(F.when(altered, n_chars + 1).otherwise(n_chars)).alias("claim")))
+    return manifest.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
+        merkle.climb(F.col("path"), F.col("claim")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first 32 whitened components."""
+    found = whitening.whiten(_whole_vectors(spark, data_dir, 64, 1_000_000))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal bytes, equal texts together."""
+    return sharding.shard_documents(_documents(spark, data_dir)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
