@@ -11,6 +11,8 @@ from parcelflow.llm.numbering import number_rows, stored
 
 # Stands for the node itself in the text that its parent is the hash of.
 _SELF = "*"
+# While paths are handed down, a step is one byte for the sibling's side and its 32-byte digest.
+_STEP_BYTES = 33
 
 
 def field_text(column: Column) -> Column:
@@ -34,19 +36,35 @@ def path_digest(path: Column) -> Column:
     return F.sha2(F.replace(F.array_join(path, ""), F.lit(_SELF), F.lit("")), 256)
 
 
+def _packed_step() -> Column:
+    side = F.when(F.col("sibling").isNull(), "-").when(F.col("place") % 2 == 1, "<").otherwise(">")
+    return F.concat(side.cast("binary"), F.unhex(F.coalesce("sibling", F.lit("00" * 32))))
+
+
+def _steps(packed: Column) -> Column:
+    """For every level the text that the parent is the hash of, with the node itself left open."""
+    def step(_, i: Column) -> Column:
+        side = F.substring(packed, i * _STEP_BYTES + 1, F.lit(1)).cast("string")
+        sibling = F.lower(F.hex(F.substring(packed, i * _STEP_BYTES + 2, F.lit(_STEP_BYTES - 1))))
+        return (F.when(side == "<", F.concat(sibling, F.lit(_SELF)))
+                .when(side == ">", F.concat(F.lit(_SELF), sibling)).otherwise(_SELF))
+
+    count = (F.octet_length(packed) / _STEP_BYTES).cast("int")
+    return F.transform(F.array_repeat(F.lit(0), count), step)
+
+
 def _parents(level: DataFrame) -> DataFrame:
     """The nodes above ``level``: every node with slot zero among its siblings makes one."""
     return level.where("place % 2 = 0").select(
         "tree", F.shiftright("place", 1).alias("place"), F.shiftright(F.col("nodes") + 1, 1).alias("nodes"),
-        F.sha2(F.replace("step", F.lit(_SELF), F.col("digest")), 256).alias("digest"))
+        F.sha2(F.concat("digest", F.coalesce("sibling", F.lit(""))), 256).alias("digest"))
 
 
 def build_trees(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Hash trees over ``leaves`` (tree, place from 0, nodes: leaves of the tree, digest).
 
-    Returns the roots (tree, digest), and for each leaf (tree, place) the path to
-    its root: for every level the text that the parent is the hash of, with the
-    node itself left open.
+    Returns the roots (tree, digest), and for each leaf (tree, place) the packed
+    steps of the path to its root.
 
     Each level finds siblings by one join with itself, on the place with its last
     bit flipped; a last node without a sibling is hashed alone.  Levels halve, so
@@ -60,21 +78,18 @@ def build_trees(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
         open_nodes = nodes.where("nodes > 1")
         sibling = open_nodes.select("tree", F.col("place").bitwiseXOR(F.lit(1)).alias("place"),
                                     F.col("digest").alias("sibling"))
-        step = (F.when(F.col("place") % 2 == 1, F.concat("sibling", F.lit(_SELF)))
-                .otherwise(F.concat(F.lit(_SELF), F.coalesce("sibling", F.lit("")))))
-        levels.append(stored(open_nodes.join(sibling, ["tree", "place"], "left")
-                             .select("tree", "place", "nodes", "digest", step.alias("step")), "tree-level"))
+        levels.append(stored(open_nodes.join(sibling, ["tree", "place"], "left"), "tree-level"))
         nodes, left = _parents(levels[-1]), (left + 1) // 2
     tops.append(nodes.where("nodes = 1"))
 
     def ended(top: DataFrame) -> DataFrame:
-        return top.select("tree", "place", F.array().cast("array<string>").alias("path"))
+        return top.select("tree", "place", F.lit("").cast("binary").alias("path"))
 
     paths = ended(tops[-1])
     for level, top in zip(reversed(levels), reversed(tops[:-1])):
         above = paths.select("tree", F.col("place").alias("parent"), F.col("path").alias("rest"))
         below = level.withColumn("parent", F.shiftright("place", 1)).join(above, ["tree", "parent"]).select(
-            "tree", "place", F.concat(F.array("step"), "rest").alias("path"))
+            "tree", "place", F.concat(_packed_step(), "rest").alias("path"))
         paths = below.union(ended(top))
     return reduce(DataFrame.union, tops).select("tree", "digest"), paths
 
@@ -105,4 +120,5 @@ def dataset_manifest(rows: DataFrame) -> DataFrame:
              .join(root.select(F.col("tree").alias("all"), F.col("digest").alias("root")), "all")
              .select(F.col("name").alias("tree"), "subroot", "root", "upper"))
     return (leaves.join(paths, ["tree", "place"]).join(upper, "tree")
-            .select("key", "leaf", "claim", "subroot", "root", F.concat("path", "upper").alias("path")))
+            .select("key", "leaf", "claim", "subroot", "root", F.concat("path", "upper").alias("path"))
+            .withColumn("path", _steps(F.col("path"))))
