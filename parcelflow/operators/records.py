@@ -179,51 +179,42 @@ def quarantine_rows(scanned: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def file_table(scanned: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-    """One row per data file with its selection and quarantine verdicts.
-
-    Columns: file_path, source_year, base_name, kept (survives the base-name
-    rule: within one ``source_year`` only the greatest path of a base name),
-    collisions (data files of that year and base name), reason (NULL, or why
-    the file is rejected whole), bad_lines, first_bad_line.
-
-    The per-line flags are reduced to one row per file by a single partial
-    aggregate, so the lines are read once and never shuffled for it; the
-    base-name rule then runs over the (much smaller) file table.  ``seen``
-    (file_path, source_year) lists files handled earlier, for example by
-    earlier micro-batches: they compete for their name but are not returned.
+def file_verdicts(scanned: DataFrame) -> DataFrame:
+    """One row per data file: file_path, source_year, reason (NULL, or why it is rejected whole),
+    bad_lines and first_bad_line.
+
+    The per-line flags are reduced by a single partial aggregate, so the lines
+    are read once and never shuffled for it.
     """
     reason = line_offence(F.col("valid_utf8"), F.col("fields"))
-    files = (scanned.where(is_data_file(F.col("file_path")))
-             .withColumn("_reason", reason)
-             .groupBy("file_path")
-             .agg(F.max("source_year").alias("source_year"),
-                  F.max(F.col("_reason") == INVALID_UTF8).alias("_invalid"),
-                  F.count("_reason").alias("bad_lines"),
-                  F.min(F.when(F.col("_reason").isNotNull(), F.col("line_no")))
-                  .alias("first_bad_line"))
-             .withColumn("_new", F.lit(True)))
-    pool = files
-    if seen is not None:
-        files = files.join(seen.select("file_path"), "file_path", "left_anti")
-        old = seen.select("file_path", "source_year", F.lit(None).cast("boolean").alias("_invalid"),
-                          F.lit(0).cast("bigint").alias("bad_lines"),
-                          F.lit(None).cast("int").alias("first_bad_line"),
-                          F.lit(False).alias("_new"))
-        pool = files.unionByName(old)
-    pool = pool.withColumn("base_name", base_name(F.col("file_path")))
-    # Winner and count per (year, base name) as a partial aggregate, joined back:
-    # many copies of one file name never meet in a single window.
-    per_name = pool.groupBy(F.col("source_year").alias("_y"), F.col("base_name").alias("_b")).agg(
+    return (scanned.where(is_data_file(F.col("file_path")))
+            .withColumn("_reason", reason)
+            .groupBy("file_path")
+            .agg(F.max("source_year").alias("source_year"),
+                 F.when(F.max(F.col("_reason") == INVALID_UTF8), INVALID_UTF8)
+                 .when(F.count("_reason") > 0, SHORT_RECORD).alias("reason"),
+                 F.count("_reason").alias("bad_lines"),
+                 F.min(F.when(F.col("_reason").isNotNull(), F.col("line_no"))).alias("first_bad_line")))
+
+
+def choose_files(files: DataFrame) -> DataFrame:
+    """Add base_name, kept and collisions to a table of files.
+
+    Within one ``source_year`` only the greatest path of a base name is kept;
+    collisions counts the year's files of that name.  Winner and count come from a
+    partial aggregate that is joined back, so many copies of one file name never
+    meet in a single window.
+    """
+    named = files.withColumn("base_name", base_name(F.col("file_path")))
+    per_name = named.groupBy(F.col("source_year").alias("_y"), F.col("base_name").alias("_b")).agg(
         F.max("file_path").alias("_winner"), F.count(F.lit(1)).alias("collisions"))
-    ranked = pool.join(per_name, F.col("source_year").eqNullSafe(F.col("_y"))
-                       & (F.col("base_name") == F.col("_b")))
-    return ranked.where("_new").select(
-        "file_path", "source_year", "base_name",
-        (F.col("file_path") == F.col("_winner")).alias("kept"), "collisions",
-        F.when(F.col("bad_lines") > 0,
-               F.when(F.col("_invalid"), INVALID_UTF8).otherwise(SHORT_RECORD)).alias("reason"),
-        "bad_lines", "first_bad_line")
+    return named.join(per_name, F.col("source_year").eqNullSafe(F.col("_y")) & (F.col("base_name") == F.col("_b"))) \
+        .select(*named.columns, (F.col("file_path") == F.col("_winner")).alias("kept"), "collisions")
+
+
+def file_table(scanned: DataFrame) -> DataFrame:
+    """One row per data file with its quarantine and selection verdicts."""
+    return choose_files(file_verdicts(scanned))
 
 
 def quarantine_files(scanned: DataFrame) -> DataFrame:

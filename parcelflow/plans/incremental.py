@@ -1,91 +1,64 @@
 """Keeping a stored staged-sales table current without rebuilding it.
 
-The stored table consists of layers: the first holds all sales, each later one
-only the sales that a load changed.  A reader takes each sale from the newest
-layer that holds it.  An upsert stages just the sales that the new rows touch,
-so what it writes follows the size of the load and not that of the table.
+The table is partitioned by contract year.  An upsert stages just the sales that
+new rows touch and rewrites the years in which one of them changed, which for
+a weekly load are the latest few.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators.joins import lookup_join
 from parcelflow.operators.staging import classify, dedup_exact, dedup_latest, standard_columns
 from parcelflow.schemas import SALE_KEYS
-from parcelflow.sources.target import CommitLog
+from parcelflow.sources.catalog import create_database, create_table, replace_partitions
 from parcelflow.workspace import cut_lineage
 
 
-def sale_key(cols: list[str] | None = None) -> Column:
+def sale_key() -> Column:
     """Stable text key of the raw sale identity (NULL and '' kept apart)."""
-    cols = cols or SALE_KEYS
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-
-
-def _store(rows: DataFrame, location: str, step: str) -> None:
-    """Write a layer, then the marker that makes readers see it."""
-    path = f"{location}/{step}-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(path)
-    spark = rows.sparkSession
-    CommitLog(spark, f"{location}/_commits").commit(None, step, spark.read.parquet(path).count(), path)
-
-
-def write_staged_table(target_rows: DataFrame, location: str) -> DataFrame:
-    """Stage the whole target into ``location``; replaces all earlier layers for its readers."""
-    _store(_stage_with_key(target_rows), location, "whole")
-    return read_staged_table(target_rows.sparkSession, location)
-
-
-def compact_staged_table(spark: SparkSession, location: str) -> DataFrame:
-    """Merge the layers into one, to be run now and then since each layer costs readers a join."""
-    _store(read_staged_table(spark, location), location, "whole")
-    return read_staged_table(spark, location)
-
-
-def read_staged_table(spark: SparkSession, location: str) -> DataFrame:
-    """The current staged sales, with their ``sale_key``."""
-    found, newer = None, None
-    for layer in sorted(CommitLog(spark, f"{location}/_commits").rows(), key=lambda r: -r.seq):
-        rows = spark.read.parquet(layer.rows_path)
-        keys = rows.select("sale_key")
-        if found is None:
-            found, newer = rows, keys
-        else:
-            found = found.unionByName(lookup_join(rows, newer.distinct(), "sale_key", "left_anti"))
-            newer = newer.union(keys)
-        if layer.step == "whole":
-            return found
-    raise FileNotFoundError(f"no staged sales under {location}")
+    return F.sha2(F.to_json(F.struct(*SALE_KEYS)), 256)
 
 
 def _stage_with_key(target_rows: DataFrame) -> DataFrame:
-    """Stage rows and carry the raw sale key of each kept version."""
+    """Staged rows with the raw sale key of each kept version and the year it is stored under."""
     latest = dedup_latest(dedup_exact(target_rows)).withColumn("sale_key", sale_key())
-    classified = classify(latest)
-    return classified.select(*standard_columns(), "property_type", "property_type_flag",
-                             "sale_key")
+    return classify(latest).select(*standard_columns(), "property_type", "property_type_flag", "sale_key",
+                                   F.year("contract_date").alias("contract_year"))
+
+
+def write_staged_table(target_rows: DataFrame, table: str, location: str | None = None) -> DataFrame:
+    """Stage the whole target into ``table``, created when missing, its database at ``location``."""
+    spark, staged = target_rows.sparkSession, _stage_with_key(target_rows)
+    create_database(spark, table, location)
+    create_table(spark, table, staged.schema, "contract_year")
+    replace_partitions(staged, table)
+    return spark.table(table)
 
 
-def upsert_staged(spark: SparkSession, location: str, target_rows: DataFrame,
-                  new_rows: DataFrame) -> DataFrame:
+def upsert_staged(spark: SparkSession, table: str, target_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Apply newly loaded target rows to the stored staged table.
 
     ``target_rows`` is the target after the new rows were appended.  The sales
-    that the new rows touch are picked out of the target and the stored table
-    where these are read, and only those that differ from what is stored are
-    written.  Applying the same rows again therefore writes nothing.
+    that the new rows touch are picked out of the target where it is read.  Only
+    years with a sale that differs from what is stored are written, so applying
+    the same rows again writes nothing.
     """
     touched = cut_lineage(new_rows.select(*SALE_KEYS).distinct())
     wanted = touched.toDF(*[f"touched_{c}" for c in SALE_KEYS])
     same = [target_rows[c].eqNullSafe(wanted[f"touched_{c}"]) for c in SALE_KEYS]
     restaged = _stage_with_key(lookup_join(target_rows, wanted, same, "left_semi"))
-    stored = lookup_join(read_staged_table(spark, location), touched.select(sale_key().alias("sale_key")),
-                         "sale_key", "left_semi")
-    changed = cut_lineage(restaged.subtract(stored.select(restaged.columns)))
+    years = [r[0] for r in touched.select(F.year("contract_date")).distinct().collect()]
+    year = F.col("contract_year")
+    in_years = year.isin([y for y in years if y is not None]) | (year.isNull() & F.lit(None in years))
+    stored = spark.table(table).where(in_years)
+    before = lookup_join(stored, touched.select(sale_key().alias("sale_key")), "sale_key", "left_semi")
+    changed = cut_lineage(restaged.select(stored.columns).subtract(before.select(stored.columns)))
+    rewritten = lookup_join(stored, changed.select(year.alias("changed_year")).distinct(),
+                            year.eqNullSafe(F.col("changed_year")), "left_semi")
+    kept = lookup_join(rewritten, changed.select("sale_key"), "sale_key", "left_anti")
     if not changed.isEmpty():
-        _store(changed, location, "changes")
-    return read_staged_table(spark, location)
+        replace_partitions(kept.select(stored.columns).union(changed), table)
+    return spark.table(table)

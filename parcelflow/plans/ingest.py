@@ -10,7 +10,6 @@ that finds them must not see its own output.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,10 @@ from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, base_name,
                                           parse_sales_raw, scan_records, union_batches,
                                           with_fingerprint)
 from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS, TARGET_SCHEMA
-from parcelflow.sources.archives import checked_members, expand_archives, member_lines, select_data_files
-from parcelflow.sources.target import SalesTarget
+from parcelflow.sources.archives import (checked_members, expand_archives, is_data_member, member_lines,
+                                         read_archive_folder, select_data_files)
+from parcelflow.sources.catalog import create_table, replace_partitions
+from parcelflow.sources.target import SalesTable
 from parcelflow.sources.yearly import scan_yearly_parquet, write_yearly_parquet
 from parcelflow.operators.joins import lookup_join
 from parcelflow.workspace import cut_lineage
@@ -39,7 +40,7 @@ class LoadResult:
     inserted: DataFrame        # target columns + source_year, as appended
     rejected: DataFrame        # file_path, source_year, reason
     yearly: DataFrame | None   # (source_year, rows) of the yearly datasets written
-    batch: str | None          # committed target batch, None when nothing was new
+    appended: bool             # whether anything was new
 
 
 # Largest number of distinct batch fingerprints shipped to every task to pick
@@ -82,14 +83,13 @@ def merge_insert_only(target_rows: DataFrame, batch: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- record files
 
-def split_files(scanned: DataFrame, seen: DataFrame | None = None) -> tuple[DataFrame,
-                                                                          DataFrame]:
+def split_files(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(excluded file paths, rejected files) of scanned record-file lines.
 
     Excluded: lost to the base-name rule or rejected whole.  Rejected: kept by
     the base-name rule but rejected whole, with the reason.
     """
-    files = file_table(scanned, seen)
+    files = file_table(scanned)
     rejected = files.where(F.col("kept") & F.col("reason").isNotNull()).select(
         "file_path", "source_year", "reason")
     return excluded_files(files), rejected
@@ -106,14 +106,13 @@ def record_file_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return union_batches(scanned, excluded), rejected
 
 
-def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: SalesTarget,
-          yearly_root: str | None, run_dir: str, step: str) -> LoadResult:
+def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: SalesTable,
+          yearly_table: str | None, run_dir: str, step: str) -> LoadResult:
     yearly = None
-    if yearly_root is not None:
+    if yearly_table is not None:
         # The yearly datasets are the load's input from here on (as stored).
-        yearly = cut_lineage(write_yearly_parquet(parsed, yearly_root))
-        years = [r.source_year for r in yearly.select("source_year").collect()]
-        source = scan_yearly_parquet(spark, yearly_root, years)
+        yearly = write_yearly_parquet(parsed, yearly_table, f"{run_dir}/{step}-yearly")
+        source = scan_yearly_parquet(spark, yearly_table, [r.source_year for r in yearly.collect()])
     else:
         source = parsed.select(*SALE_COLUMNS, "source_year")
     batch = with_fingerprint(source)
@@ -121,79 +120,82 @@ def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: S
     new_rows(batch, target.read()).select(*TARGET_COLUMNS, "source_year") \
         .write.mode("errorifexists").parquet(staged_path)
     inserted = spark.read.schema(NEW_ROW_SCHEMA).parquet(staged_path)
-    committed = None
-    if inserted.limit(1).count() > 0:
-        committed, _ = target.append(inserted, step)
-    return LoadResult(inserted, rejected, yearly, committed)
+    appended = not inserted.isEmpty()
+    if appended:
+        target.append(inserted)
+    return LoadResult(inserted, rejected, yearly, appended)
 
 
-def ingest_record_files(spark: SparkSession, lines: DataFrame, target: SalesTarget,
-                        run_dir: str, yearly_root: str | None = None) -> LoadResult:
+def ingest_record_files(spark: SparkSession, lines: DataFrame, target: SalesTable,
+                        run_dir: str, yearly_table: str | None = None) -> LoadResult:
     """Load loose record files: yearly datasets, rejects, new rows appended to the target."""
     parsed, rejected = record_file_batch(lines)
-    return _load(spark, parsed, rejected, target, yearly_root, run_dir, "records")
+    return _load(spark, parsed, rejected, target, yearly_table, run_dir, "records")
 
 
-def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: SalesTarget,
-                                run_dir: str) -> list[str]:
-    """Resumable load: one committed append per source year, in ascending order.
+# What a year's loads inserted and from which files; a file without new rows has one empty row.
+_LOADED_SCHEMA = T.StructType(TARGET_SCHEMA.fields + [T.StructField("file_path", T.StringType()),
+                                                      T.StructField("step", T.StringType())])
 
-    A year whose append is committed is skipped on restart unless files have come
-    since, because the step is named after the year's files; a year whose append
-    stopped half-way has no commit marker, so its files are ignored and the
-    year is loaded again.  Each year's new rows are computed against the
-    target as committed so far, which equals the earliest-year rule.
+
+def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: SalesTable) -> list[str]:
+    """Resumable load: one append per source year, in ascending order; returns the steps done.
+
+    Each step is first recorded with its new rows in a table beside the target
+    (its name and ``_loads``) and then appended.  A restart appends a recorded step
+    that the target lacks, and skips a year unless files have come since, because
+    the step is named after the year's files.  Each year's new rows are computed
+    against the target so far, which equals the earliest-year rule.
 
     Files that come later for a loaded year add their rows as if all had come at
-    once: a sale issued again stays, since the year's own earlier batches are
-    not compared.  A file that brings a loaded name again adds only new sales.
+    once: a sale issued again stays, since the year's own rows are not compared.
+    A file that brings a loaded name again adds only new sales.
     """
+    loads = f"{target.name}_loads"
+    create_table(spark, loads, _LOADED_SCHEMA, "step")
+    loaded = spark.table(loads).where("unique_row_id is not null")
+    missing = loaded.join(loaded_among(target.read(), loaded), "unique_row_id", "left_anti")
+    for step in sorted(r.step for r in missing.select("step").distinct().collect()):
+        target.append(loaded.where(F.col("step") == step))
     parsed, _ = record_file_batch(lines)
     parsed = cut_lineage(parsed)
-    years = sorted(r.source_year for r in parsed.select("source_year").distinct().collect())
-    done = target.committed_steps()
+    done = {r.partition.removeprefix("step=") for r in spark.sql(f"SHOW PARTITIONS {loads}").collect()}
     files = lines.select("source_year", "file_path").distinct().groupBy("source_year").agg(
         F.hex(F.bit_xor(F.xxhash64("file_path"))).alias("files"))
     delivered = {r.source_year: r.files for r in files.collect()}
-    batches = []
-    for year in years:
-        step = f"records-year-{year}-{delivered[year]}"
+    steps = []
+    for year in sorted(r.source_year for r in parsed.select("source_year").distinct().collect()):
+        step = f"{year}-{delivered[year]}"
         if step in done:
             continue
-        earlier = [r for r in target.log.rows() if r.step.startswith(f"records-year-{year}-") and r.files_path]
         of_year = parsed.where(F.col("source_year") == year)
-        rows = with_fingerprint(of_year.select(*SALE_COLUMNS, "source_year", "file_path"))
-        present = target.read(with_batch=True)
-        if earlier:
-            files = spark.read.schema("file_path string").parquet(*[r.files_path for r in earlier])
-            rows = rows.join(files.distinct(), "file_path", "left_anti").withColumn("name", base_name(F.col("file_path")))
-            names = files.select(base_name(F.col("file_path")).alias("name")).distinct()
-            others = present.where(~F.col("load_batch").isin([r.load_batch for r in earlier]))
-            new = merge_insert_only(others, rows.join(names, "name", "left_anti")).select(*TARGET_COLUMNS).union(
-                merge_insert_only(present, rows.join(names, "name", "left_semi")).select(*TARGET_COLUMNS))
-        else:
-            new = merge_insert_only(present, rows).select(*TARGET_COLUMNS)
-        staged_path = f"{run_dir}/{step}-new-rows"
-        new.write.mode("errorifexists").parquet(staged_path)
-        files_path = f"{target.location}/_files/{step}-{uuid.uuid4().hex[:12]}"
-        of_year.select("file_path").distinct().write.parquet(files_path)
-        batch, _ = target.append(spark.read.schema(TARGET_SCHEMA).parquet(staged_path), step, files_path=files_path)
-        batches.append(batch)
-    return batches
+        earlier = spark.table(loads).where(F.col("step").startswith(f"{year}-"))
+        known = earlier.select("file_path").distinct()
+        own = earlier.where("unique_row_id is not null").select("unique_row_id").distinct()
+        names = known.select(base_name(F.col("file_path")).alias("name")).distinct().withColumn("again", F.lit(True))
+        rows = (with_fingerprint(of_year.select(*SALE_COLUMNS, "file_path")).join(known, "file_path", "left_anti")
+                .withColumn("name", base_name(F.col("file_path"))).join(names, "name", "left"))
+        present = loaded_among(target.read(), rows)
+        new = rows.join(present, "unique_row_id", "left_anti").union(
+            rows.where("again is null").join(own, "unique_row_id", "left_semi"))
+        handled = of_year.select("file_path").distinct()
+        replace_partitions(new.select(*TARGET_COLUMNS, "file_path").unionByName(handled, allowMissingColumns=True)
+                           .withColumn("step", F.lit(step)), loads)
+        target.append(spark.table(loads).where((F.col("step") == step) & F.col("unique_row_id").isNotNull()))
+        steps.append(step)
+    return steps
 
 
 # ----------------------------------------------------------------- archives
 
-def archive_files(spark: SparkSession, archives: DataFrame, run_dir: str) -> tuple[DataFrame,
-                                                                                    DataFrame]:
-    """Expanded, selected archive members split into lines, and their rejects.
+def member_files(spark: SparkSession, members: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The record files among archive members that are selected, split into lines, and their rejects.
 
-    The expansion is written once to the run folder: the selection needs all
-    member names before the kept members' lines are read.  Only paths take part
-    in it; the members are then filtered where they are read.
+    Record files are written once to the run folder: the selection needs all their
+    names before the kept ones' lines are read.  Only paths take part in it; the
+    members are then filtered where they are read.
     """
-    members = expand_archives(archives)
-    members.write.mode("errorifexists").parquet(f"{run_dir}/members")
+    members.where(is_data_member(F.col("member_path"))).write.mode("errorifexists").parquet(f"{run_dir}/members")
     members = spark.read.parquet(f"{run_dir}/members")
     chosen = cut_lineage(select_data_files(members).select("archive_id", "member_path"))
     checked = checked_members(lookup_join(members, chosen, ["archive_id", "member_path"], "left_semi"))
@@ -205,26 +207,45 @@ def archive_files(spark: SparkSession, archives: DataFrame, run_dir: str) -> tup
     return member_lines(checked.where(~bad)), rejected
 
 
-def archive_batch(spark: SparkSession, archives: DataFrame, run_dir: str,
-                  raw: bool = False) -> tuple[DataFrame, DataFrame]:
-    good, rejected = archive_files(spark, archives, run_dir)
+def archive_files(spark: SparkSession, archives: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``member_files`` of archives stored as table rows."""
+    return member_files(spark, expand_archives(archives), run_dir)
+
+
+def member_sales(good: DataFrame, raw: bool = False) -> DataFrame:
+    """Parsed residential sales of selected members' lines."""
     residential = filter_residential(filter_sale_records(good)).withColumn(
         "source_year", F.col("archive_year"))
     parse = parse_sales_raw if raw else parse_sales
-    parsed = parse(residential, keep=["member_path", "line_no", "source_year"])
-    return parsed, rejected
+    return parse(residential, keep=["member_path", "line_no", "source_year"])
+
+
+def archive_batch(spark: SparkSession, archives: DataFrame, run_dir: str,
+                  raw: bool = False) -> tuple[DataFrame, DataFrame]:
+    good, rejected = archive_files(spark, archives, run_dir)
+    return member_sales(good, raw), rejected
+
+
+def load_archive_folder(spark: SparkSession, folder: str, table: str, run_dir: str) -> LoadResult:
+    """Load all ZIP archives below ``folder`` into the sales table named ``table``.
+
+    The table is created when missing and otherwise only added to; a repeated load
+    adds nothing.
+    """
+    good, rejected = member_files(spark, read_archive_folder(spark, folder), run_dir)
+    return _load(spark, member_sales(good), rejected, SalesTable(spark, table).ensure(), None, run_dir, "folder")
 
 
-def ingest_archives(spark: SparkSession, archives: DataFrame, target: SalesTarget,
-                    run_dir: str, yearly_root: str | None = None) -> LoadResult:
+def ingest_archives(spark: SparkSession, archives: DataFrame, target: SalesTable,
+                    run_dir: str, yearly_table: str | None = None) -> LoadResult:
     """Load yearly archives: expand, select, reject, parse, fingerprint, insert new rows."""
     parsed, rejected = archive_batch(spark, archives, run_dir)
-    return _load(spark, parsed, rejected, target, yearly_root, run_dir, "archives")
+    return _load(spark, parsed, rejected, target, yearly_table, run_dir, "archives")
 
 
 def reload_archive_year(spark: SparkSession, archives: DataFrame, year: int,
-                        target: SalesTarget, run_dir: str, yearly_root: str) -> LoadResult:
+                        target: SalesTable, run_dir: str, yearly_table: str) -> LoadResult:
     """Reload one archive year: replace its yearly dataset and merge its new rows."""
     one = archives.where(F.col("archive_year") == year)
     parsed, rejected = archive_batch(spark, one, run_dir)
-    return _load(spark, parsed, rejected, target, yearly_root, run_dir, f"archives-{year}")
+    return _load(spark, parsed, rejected, target, yearly_table, run_dir, f"archives-{year}")

@@ -11,6 +11,8 @@ written.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,12 +31,13 @@ from parcelflow.operators.repeat_sales import repeat_sales_index as _rsi
 from parcelflow.plans import ingest as I
 from parcelflow.plans import models as M
 from parcelflow.plans.incremental import upsert_staged, write_staged_table
+from parcelflow.streaming.record_stream import RecordStream, WeeklyVolume, start
 from parcelflow.schemas import RAW_SALE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA, TARGET_COLUMNS
 from parcelflow.sources import archives as AR
 from parcelflow.sources.csv import export_csv as _export_csv, read_csv
 from parcelflow.sources.tables import (load_region_seed as _load_seed, read_sale_history,
                                        read_table, table_path)
-from parcelflow.sources.target import SalesTarget
+from parcelflow.sources.target import SalesTable
 from parcelflow.sources.yearly import scan_yearly_parquet as _scan_yearly
 from parcelflow.sources.yearly import write_yearly_parquet as _write_yearly
 from parcelflow.workspace import new_run_dir
@@ -75,10 +78,14 @@ def _staged_once(spark, d):
     return spark.read.parquet(path)
 
 
-def _target(spark, d, run_dir) -> SalesTarget:
-    """A target whose existing rows are the folder's sale history."""
-    return SalesTarget(spark, f"{run_dir}/target", history=[table_path(d, "sale_history")]) \
-        .ensure("sales", "sale_history")
+def _database(run_dir: str) -> str:
+    """A database of its own for one run's tables."""
+    return re.sub(r"\W", "_", run_dir.rsplit("/", 1)[-1])
+
+
+def _target(spark, d, run_dir) -> SalesTable:
+    """A sales table that starts with the folder's sale history."""
+    return SalesTable(spark, f"{_database(run_dir)}.sale_history", f"{run_dir}/tables").ensure(_history(spark, d))
 
 
 def _scanned(spark, d):
@@ -105,7 +112,7 @@ def ingest_archives(spark: SparkSession, d: str) -> DataFrame:
     """
     run = new_run_dir(spark, "ingest-archives")
     res = I.ingest_archives(spark, _archives(spark, d), _target(spark, d, run), run,
-                            yearly_root=f"{run}/yearly")
+                            yearly_table=f"{_database(run)}.yearly_sales")
     res.rejected.write.parquet(f"{run}/rejected_files")
     return res.inserted
 
@@ -116,7 +123,7 @@ def ingest_record_files(spark: SparkSession, d: str) -> DataFrame:
     """
     run = new_run_dir(spark, "ingest-records")
     res = I.ingest_record_files(spark, _lines(spark, d), _target(spark, d, run), run,
-                                yearly_root=f"{run}/yearly")
+                                yearly_table=f"{_database(run)}.yearly_sales")
     res.rejected.write.parquet(f"{run}/rejected_files")
     return res.inserted
 
@@ -127,7 +134,7 @@ def reload_archive_year(spark: SparkSession, d: str, year: int = RELOAD_YEAR) ->
     """
     run = new_run_dir(spark, "reload-archive-year")
     res = I.reload_archive_year(spark, _archives(spark, d), year, _target(spark, d, run), run,
-                                yearly_root=f"{run}/yearly")
+                                yearly_table=f"{_database(run)}.yearly_sales")
     res.rejected.write.parquet(f"{run}/rejected_files")
     return res.inserted
 
@@ -165,7 +172,7 @@ def merge_insert_only(spark: SparkSession, d: str) -> DataFrame:
     staged_path = f"{run}/new-rows"
     I.merge_insert_only(target.read(), batch).write.parquet(staged_path)
     inserted = spark.read.parquet(staged_path)
-    target.append(inserted, "merge")
+    target.append(inserted)
     return inserted.select(*TARGET_COLUMNS)
 
 
@@ -174,7 +181,7 @@ def write_yearly_parquet(spark: SparkSession, d: str) -> DataFrame:
     the rows stored per year.
     """
     run = new_run_dir(spark, "yearly")
-    return _write_yearly(_accepted_parsed(spark, d), f"{run}/yearly")
+    return _write_yearly(_accepted_parsed(spark, d), f"{_database(run)}.yearly_sales", f"{run}/tables")
 
 
 def scan_yearly_parquet(spark: SparkSession, d: str,
@@ -183,8 +190,9 @@ def scan_yearly_parquet(spark: SparkSession, d: str,
     pruned).
     """
     run = new_run_dir(spark, "yearly-scan")
-    _write_yearly(_accepted_parsed(spark, d), f"{run}/yearly")
-    return _scan_yearly(spark, f"{run}/yearly", list(years))
+    table = f"{_database(run)}.yearly_sales"
+    _write_yearly(_accepted_parsed(spark, d), table, f"{run}/tables")
+    return _scan_yearly(spark, table, list(years))
 
 
 def export_csv(spark: SparkSession, d: str) -> DataFrame:
@@ -597,9 +605,9 @@ def volume_completeness(spark: SparkSession, d: str) -> DataFrame:
 def _load_everything(spark, d, run):
     target = _target(spark, d, run)
     rec = I.ingest_record_files(spark, _lines(spark, d), target, f"{run}/records",
-                                yearly_root=f"{run}/yearly_records")
+                                yearly_table=f"{_database(run)}.record_sales")
     arc = I.ingest_archives(spark, _archives(spark, d), target, f"{run}/archives",
-                            yearly_root=f"{run}/yearly_archives")
+                            yearly_table=f"{_database(run)}.archive_sales")
     rec.rejected.unionByName(arc.rejected).write.parquet(f"{run}/rejected_files")
     return target, rec, arc
 
@@ -666,12 +674,11 @@ def incremental_stage_upsert(spark: SparkSession, d: str) -> DataFrame:
     """
     run = new_run_dir(spark, "incremental")
     target = _target(spark, d, run)
-    location = f"{run}/staged_table"
-    write_staged_table(target.read(), location)
+    table = f"{_database(run)}.staged_sales"
+    write_staged_table(target.read(), table)
     res = I.ingest_record_files(spark, _lines(spark, d), target, f"{run}/load")
     new = res.inserted.select(*TARGET_COLUMNS)
-    out = upsert_staged(spark, location, target.read(), new)
-    return out.drop("sale_key")
+    return upsert_staged(spark, table, target.read(), new).drop("sale_key", "contract_year")
 
 
 # --------------------------------------------------------------- streaming
@@ -683,23 +690,27 @@ def _line_stream(spark, d):
             .parquet(f"{table_path(d, 'record_lines')}*"))
 
 
+def _streamed(spark, d, label, kind):
+    """A stream over the record files that has taken in every file."""
+    run = new_run_dir(spark, label)
+    stream = kind(spark, f"{_database(run)}.arrivals", location=f"{run}/tables")
+    start(_line_stream(spark, d), stream, f"{run}/checkpoint").awaitTermination()
+    return stream
+
+
 def stream_record_ingest(spark: SparkSession, d: str) -> DataFrame:
-    """Record files loaded continuously with Structured Streaming, each new row appended
-    exactly once; returns the rows inserted.
+    """Record files loaded continuously as they arrive, in any order; returns the rows that the
+    target lacks, as a load of all files at once inserts them.
     """
-    from parcelflow.streaming.record_stream import RecordStreamLoader, start
-    run = new_run_dir(spark, "stream-ingest")
-    loader = RecordStreamLoader(_target(spark, d, run), f"{run}/progress")
-    q = start(_line_stream(spark, d), loader, f"{run}/checkpoint")
-    q.awaitTermination()
-    return loader.inserted(spark)
+    stream = _streamed(spark, d, "stream-ingest", RecordStream)
+    return stream.new_sales(_history(spark, d))
 
 
 def stream_weekly_volume(spark: SparkSession, d: str) -> DataFrame:
     """Continuously maintained record counts per processing week and council."""
-    from parcelflow.streaming.record_stream import WeeklyVolumeCounter, start
-    run = new_run_dir(spark, "stream-weekly")
-    counter = WeeklyVolumeCounter(f"{run}/progress")
-    q = start(_line_stream(spark, d), counter, f"{run}/checkpoint")
-    q.awaitTermination()
-    return counter.totals(spark)
+    return _streamed(spark, d, "stream-weekly", WeeklyVolume).totals()
+
+
+def stream_load_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Record files that a continuous load rejects, with the reason, to be delivered again."""
+    return _streamed(spark, d, "stream-rejects", RecordStream).rejected()

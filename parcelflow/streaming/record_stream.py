@@ -1,165 +1,96 @@
 """Continuous loading of record files with Structured Streaming.
 
-Record files arrive whole (all lines of one file in one micro-batch).  Each
-micro-batch is handled in ``foreachBatch`` by the same DataFrame steps as the
-batch load: base-name selection, whole-file quarantine, parsing, fingerprints
-and the insert-only rule against the target.  Exactly-once output comes from
-the commit log: a micro-batch's append is committed under its epoch id, so a
-replayed epoch (after a restart from the streaming checkpoint, with the same
-progress folder) finds its marker and does nothing, and an epoch that stopped before its marker is
-redone.  Files already handled are remembered in the commit log too, so a
-file delivered again adds nothing.
-
-Arrival order matters in two corner cases the batch load resolves with the
-whole table in view: a fingerprint first seen in a later year keeps that
-year's lines, and a same-named file with a greater path that arrives after
-its twin is treated as a re-delivery (its records are inserted only if their
-fingerprints are new).  Delivered in year order, the final target equals the
-batch load's.
+Record files arrive whole (all lines of one file in one micro-batch), in any
+order.  A micro-batch stores its files' verdicts and records as a partition of
+two tables, and looks at nothing that came before.  Which files and records count
+is decided when the tables are read, by the rules of the load of all files at
+once: so a file may arrive before the one that replaces it, and a later year
+before an earlier one.
+
+A partition is named after its micro-batch.  One that is repeated after a restart
+replaces its own partition, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelflow.operators.records import (base_name, file_table, scan_records, union_batches,
-                                          with_fingerprint)
-from parcelflow.plans.ingest import NEW_ROW_SCHEMA, new_rows, split_files
-from parcelflow.schemas import SALE_COLUMNS
-from parcelflow.sources.target import CommitLog, SalesTarget
-
-FILE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
-                            T.StructField("source_year", T.IntegerType())])
-WEEKLY_SCHEMA = T.StructType([T.StructField("week_start", T.DateType()),
-                              T.StructField("lga_code", T.StringType()),
-                              T.StructField("records", T.LongType())])
-
-_STEP = "stream-"
-
-
-def _steps_of(progress_dir: str) -> str:
-    """What the steps of one stream begin with: epochs count from 0 in every new stream."""
-    return f"{_STEP}{hashlib.md5(progress_dir.encode()).hexdigest()[:12]}-epoch-"
+from parcelflow.operators.joins import lookup_join
+from parcelflow.operators.records import choose_files, file_verdicts, scan_records, union_batches, with_fingerprint
+from parcelflow.plans.ingest import new_rows
+from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS
+from parcelflow.sources.catalog import create_database, create_table, replace_partitions
 
 
-def _seen_files(spark: SparkSession, log: CommitLog) -> DataFrame:
-    paths = [r.files_path for r in log.rows() if r.step.startswith(_STEP) and r.files_path]
-    if not paths:
-        return spark.createDataFrame([], FILE_SCHEMA)
-    return spark.read.schema(FILE_SCHEMA).parquet(*paths)
-
-
-def micro_batch_sales(lines: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed sales with source_year, files handled) for one micro-batch of whole files."""
-    scanned = scan_records(lines)
-    excluded, _ = split_files(scanned, seen)
-    files = file_table(scanned, seen).select("file_path", "source_year")
-    # Files handled by earlier micro-batches and delivered again add nothing.
-    again = seen.select("file_path")
-    return union_batches(scanned, excluded.unionByName(again)), files
+class RecordStream:
+    """``foreachBatch`` handler that keeps arriving files (``<name>_files``) and their sales (``<name>_records``).
 
+    Streams with checkpoints of their own may share the tables under different
+    ``stream`` labels.
+    """
 
-class RecordStreamLoader:
-    """``foreachBatch`` handler that appends each micro-batch's new sales once."""
+    def __init__(self, spark: SparkSession, name: str, stream: str = "stream", location: str | None = None):
+        self.spark = spark
+        self.files = f"{name}_files"
+        self.records = f"{name}_records"
+        self.stream = stream
+        create_database(spark, name, location)
 
-    def __init__(self, target: SalesTarget, progress_dir: str):
-        self.target = target
-        self.progress_dir = progress_dir.rstrip("/")
+    def reduce(self, parsed: DataFrame) -> DataFrame:
+        """What is kept of a micro-batch's parsed sales, with their ``file_path``."""
+        return with_fingerprint(parsed.select(*SALE_COLUMNS, "source_year", "file_path"))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        step = f"{_steps_of(self.progress_dir)}{epoch_id}"
-        log = self.target.log
-        if step in log.steps():
-            return
-        attempt = f"{step}-{uuid.uuid4().hex[:8]}"
-        seen = _seen_files(spark, log)
-        parsed, files = micro_batch_sales(batch, seen)
-        files_path = f"{self.progress_dir}/files/{attempt}"
-        files.write.mode("errorifexists").parquet(files_path)
-        name = base_name(F.col("file_path")).alias("_name")
-        named = seen.select("source_year", name).distinct().withColumn("_again", F.lit(True))
-        rows = (with_fingerprint(parsed.select(*SALE_COLUMNS, "source_year", name))
-                .join(named, ["source_year", "_name"], "left"))
-        rows_path = f"{self.progress_dir}/new-rows/{attempt}"
-        self._new(rows).write.mode("errorifexists").parquet(rows_path)
-        self.target.append(spark.read.schema(NEW_ROW_SCHEMA).parquet(rows_path), step,
-                           rows_path=rows_path, files_path=files_path)
-
-    def _new(self, rows: DataFrame) -> DataFrame:
-        """Rows to insert: a sale issued again in the year that streams first saw it stays, as in a
-        batch load; one that the target held before, that came in an earlier year or that comes in
-        a file of a name already loaded does not."""
-        spark = rows.sparkSession
-        streamed = F.col("load_batch").startswith(_STEP)
-        fresh = new_rows(rows, self.target.read(with_batch=True).where(~streamed))
-        first = self.inserted(spark).groupBy("unique_row_id").agg(F.min("source_year").alias("_first"))
-        return (fresh.join(first, "unique_row_id", "left")
-                .where("_first is null or (source_year <= _first and _again is null)").select(*NEW_ROW_SCHEMA.names))
-
-    def inserted(self, spark: SparkSession) -> DataFrame:
-        """All rows inserted by committed micro-batches of streams, with their source year."""
-        paths = [r.rows_path for r in self.target.log.rows()
-                 if r.step.startswith(_STEP) and r.rows_path]
-        if not paths:
-            return spark.createDataFrame([], NEW_ROW_SCHEMA)
-        return spark.read.schema(NEW_ROW_SCHEMA).parquet(*paths)
-
-
-class WeeklyVolumeCounter:
-    """``foreachBatch`` handler keeping per-week, per-council record counts.
-
-    Each micro-batch's counts are stored as a partial aggregate under its epoch
-    and committed; the current totals are the sum of committed partials.  No
-    week is ever closed, so a late record still counts in its own week.
+        scanned = scan_records(batch)
+        verdicts = file_verdicts(scanned)
+        rejected = verdicts.where("reason is not null").select("file_path")
+        delivery = F.lit(f"{self.stream}-{epoch_id:012d}").alias("delivery")
+        # Files come last, as records without their file don't count.
+        for table, rows in ((self.records, self.reduce(union_batches(scanned, rejected))), (self.files, verdicts)):
+            rows = rows.select("*", delivery)
+            create_table(batch.sparkSession, table, rows.schema, "delivery")
+            replace_partitions(rows, table)
+
+    def _chosen(self) -> DataFrame:
+        """Files that count for their name.  Of one delivered again, the first good delivery counts."""
+        first = self.spark.table(self.files).groupBy("file_path").agg(
+            F.min_by(F.struct("*"), F.struct(F.col("reason").isNotNull(), "delivery")).alias("f"))
+        return choose_files(first.select("f.*")).where("kept")
+
+    def rejected(self) -> DataFrame:
+        """Files to deliver again, with the reason."""
+        return self._chosen().where("reason is not null").select(
+            "file_path", "source_year", "reason", "bad_lines", "first_bad_line")
+
+    def accepted(self) -> DataFrame:
+        """What was kept of the files that a load of all files at once would take."""
+        good = self._chosen().where("reason is null").select("file_path", "delivery")
+        return lookup_join(self.spark.table(self.records), good, ["file_path", "delivery"], "left_semi")
+
+    def new_sales(self, target_rows: DataFrame) -> DataFrame:
+        """Sales to insert into a target that holds ``target_rows``, with their source year."""
+        return new_rows(self.accepted(), target_rows).select(*TARGET_COLUMNS, "source_year")
+
+
+class WeeklyVolume(RecordStream):
+    """Record counts per processing week and council.
+
+    A file is reduced to its counts when it arrives.  No week is ever closed, so a
+    late record still counts in its own week.
     """
 
-    def __init__(self, progress_dir: str):
-        self.progress_dir = progress_dir.rstrip("/")
+    def reduce(self, parsed: DataFrame) -> DataFrame:
+        week = F.date_trunc("week", F.col("processed_datetime")).cast("date")
+        return (parsed.where("processed_datetime is not null")
+                .groupBy("file_path", week.alias("week_start"), "lga_code").agg(F.count(F.lit(1)).alias("records")))
 
-    def _log(self, spark: SparkSession) -> CommitLog:
-        return CommitLog(spark, f"{self.progress_dir}/_commits")
+    def totals(self) -> DataFrame:
+        return self.accepted().groupBy("week_start", "lga_code").agg(F.sum("records").alias("records"))
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        step = f"{_steps_of(self.progress_dir)}{epoch_id}"
-        log = self._log(spark)
-        if step in log.steps():
-            return
-        attempt = f"{step}-{uuid.uuid4().hex[:8]}"
-        parsed, files = micro_batch_sales(batch, _seen_files(spark, log))
-        files_path = f"{self.progress_dir}/files/{attempt}"
-        files.write.mode("errorifexists").parquet(files_path)
-        counts = weekly_counts(parsed)
-        rows_path = f"{self.progress_dir}/counts/{attempt}"
-        counts.write.mode("errorifexists").parquet(rows_path)
-        n = spark.read.schema(WEEKLY_SCHEMA).parquet(rows_path).count()
-        log.commit(None, step, n, rows_path=rows_path, files_path=files_path)
-
-    def totals(self, spark: SparkSession) -> DataFrame:
-        paths = [r.rows_path for r in self._log(spark).rows() if r.rows_path]
-        if not paths:
-            return spark.createDataFrame([], WEEKLY_SCHEMA)
-        return (spark.read.schema(WEEKLY_SCHEMA).parquet(*paths)
-                .groupBy("week_start", "lga_code")
-                .agg(F.sum("records").cast("bigint").alias("records")))
-
-
-def weekly_counts(parsed: DataFrame) -> DataFrame:
-    """Records per (Monday-start week of processing, council); NULL council its own group."""
-    week = F.date_trunc("week", F.col("processed_datetime")).cast("date")
-    return (parsed.where(F.col("processed_datetime").isNotNull())
-            .groupBy(week.alias("week_start"), "lga_code")
-            .agg(F.count(F.lit(1)).alias("records")))
-
-
-def start(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> StreamingQuery:
+
+def start(stream: DataFrame, handler: RecordStream, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Run ``handler`` on each micro-batch, with progress saved under ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer

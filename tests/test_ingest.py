@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from parcelflow.plans import ingest as I
 from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS
-from parcelflow.sources.archives import expand_archives, select_data_files
-from parcelflow.sources.target import SalesTarget
+from parcelflow.sources.archives import expand_archives, read_archive_folder, select_data_files
+from parcelflow.sources.catalog import table_location
+from tests.targets import sales_table
 from parcelflow.workspace import new_run_dir
 from tests import reference_parser as P
 from tests.compare import assert_same_rows, rows_of
@@ -59,8 +60,7 @@ def test_corrupt_inner_zip_fails(spark):
 
 def _target(spark, d):
     run = new_run_dir(spark, "test-target")
-    return SalesTarget(spark, f"{run}/target",
-                       history=[f"{d}/sale_history.parquet"]).ensure("test_sales", "t"), run
+    return sales_table(spark, run, d), run
 
 
 def plain_record_load(d: str) -> list[tuple]:
@@ -101,12 +101,12 @@ def test_record_load_matches_plain_python_and_is_idempotent(spark, data_root, wh
     target, run = _target(spark, d)
     lines = spark.read.parquet(f"{d}/record_lines.parquet")
     before = target.read().count()
-    res = I.ingest_record_files(spark, lines, target, f"{run}/one", yearly_root=f"{run}/yearly")
+    res = I.ingest_record_files(spark, lines, target, f"{run}/one", yearly_table=f"{target.name}_yearly")
     got = rows_of(res.inserted, TARGET_COLUMNS + ["source_year"])
     assert_same_rows(got, plain_record_load(d))
     assert target.read().count() == before + len(got)
-    again = I.ingest_record_files(spark, lines, target, f"{run}/two", yearly_root=f"{run}/yearly")
-    assert again.inserted.count() == 0 and again.batch is None
+    again = I.ingest_record_files(spark, lines, target, f"{run}/two", yearly_table=f"{target.name}_yearly")
+    assert again.inserted.count() == 0 and not again.appended
     assert target.read().count() == before + len(got)
 
 
@@ -114,14 +114,14 @@ def test_year_by_year_resume_equals_one_pass(spark, small_dir):
     lines = spark.read.parquet(f"{small_dir}/record_lines.parquet")
     one, run1 = _target(spark, small_dir)
     I.ingest_record_files(spark, lines, one, f"{run1}/load")
-    resumed, run2 = _target(spark, small_dir)
+    resumed, _ = _target(spark, small_dir)
     years = sorted(r[0] for r in lines.select("source_year").distinct().collect())
-    I.ingest_record_files_by_year(spark, lines.where(F.col("source_year") <= years[1]), resumed,
-                                  f"{run2}/a")
-    # An append that stopped half-way: data written, never committed.
-    resumed.read().limit(3).write.parquet(f"{resumed.location}/load_batch=interrupted")
-    I.ingest_record_files_by_year(spark, lines, resumed, f"{run2}/b")
-    I.ingest_record_files_by_year(spark, lines, resumed, f"{run2}/c")
+    I.ingest_record_files_by_year(spark, lines.where(F.col("source_year") <= years[1]), resumed)
+    # An append that stopped half-way: files written, but not moved into the table.
+    half = f"{table_location(spark, resumed.name)}/_temporary/0/task_1"
+    resumed.read().limit(3).write.parquet(half)
+    assert len(I.ingest_record_files_by_year(spark, lines, resumed)) == len(years) - 2
+    assert I.ingest_record_files_by_year(spark, lines, resumed) == []
     assert_same_rows(rows_of(resumed.read()), rows_of(one.read()))
 
 
@@ -189,7 +189,7 @@ def test_archive_load_matches_plain_python(spark, data_root, which):
     d = os.path.join(data_root, which)
     target, run = _target(spark, d)
     archives = spark.read.parquet(f"{d}/sale_archives.parquet")
-    res = I.ingest_archives(spark, archives, target, f"{run}/one", yearly_root=f"{run}/yearly")
+    res = I.ingest_archives(spark, archives, target, f"{run}/one", yearly_table=f"{target.name}_yearly")
     assert_same_rows(rows_of(res.inserted, TARGET_COLUMNS + ["source_year"]),
                      plain_archive_load(d))
     again = I.ingest_archives(spark, archives, target, f"{run}/two")
@@ -201,13 +201,13 @@ def test_reload_one_archive_year(spark, small_dir):
     archives = spark.read.parquet(f"{small_dir}/sale_archives.parquet")
     years = sorted(r[0] for r in archives.select("archive_year").distinct().collect())
     y = years[-1]
-    res = I.reload_archive_year(spark, archives, y, target, f"{run}/r1", f"{run}/yearly")
+    res = I.reload_archive_year(spark, archives, y, target, f"{run}/r1", f"{target.name}_yearly")
     assert_same_rows(rows_of(res.inserted, TARGET_COLUMNS + ["source_year"]),
                      plain_archive_load(small_dir, y))
-    again = I.reload_archive_year(spark, archives, y, target, f"{run}/r2", f"{run}/yearly")
+    again = I.reload_archive_year(spark, archives, y, target, f"{run}/r2", f"{target.name}_yearly")
     assert again.inserted.count() == 0
     from parcelflow.sources.yearly import scan_yearly_parquet
-    stored = scan_yearly_parquet(spark, f"{run}/yearly")
+    stored = scan_yearly_parquet(spark, f"{target.name}_yearly")
     assert [r[0] for r in stored.select("source_year").distinct().collect()] == [y]
     assert stored.count() == res.yearly.collect()[0]["rows"]
 
@@ -359,7 +359,7 @@ def test_earliest_archive_year_wins(spark):
     a2024 = _zip({"2024/w1.zip": _zip({"b.dat": header + GOOD_DAT[2].encode() + b"\r\n"})})
     archives = _archives(spark, [(1, 2023, "2023.zip", a2023), (2, 2024, "2024.zip", a2024)])
     run = new_run_dir(spark, "test-earliest")
-    target = SalesTarget(spark, f"{run}/target")
+    target = sales_table(spark, run)
     res = I.ingest_archives(spark, archives, target, f"{run}/load")
     got = res.inserted.collect()
     assert [(r.source_year, r.processed_datetime.day) for r in got] == [(2023, 8)]
@@ -375,3 +375,27 @@ def test_archive_contents_are_not_shuffled_after_selection(spark, small_dir):
     shuffles = [row for row in rejected._jdf.queryExecution().executedPlan().toString().splitlines()
                 if "Exchange hashpartitioning" in row]
     assert shuffles and not any("content" in row for row in shuffles)
+
+
+def test_archives_in_a_folder_load_like_stored_ones(spark, tmp_path):
+    from tests.test_records import GOOD_DAT
+    # Made-up archives: a weekly ZIP with a further ZIP, a record file beside it, and a rejected file.
+    header, sale = GOOD_DAT[0].encode() + b"\n", GOOD_DAT[1].encode() + b"\n"
+    week = _zip({"a.DAT": header + sale, "deep.ZIP": _zip({"b.dat": header + sale}), "readme.txt": b"x"})
+    stored = {"2023/one.zip": _zip({"w1.zip": week, "notes.txt": b"y", "c.dat": header + sale.replace(b"B;", b"C;")}),
+              "2024/two.ZIP": _zip({"w2.zip": _zip({"d.DAT": header + b"B;1;2\n"}), "empty/": b""})}
+    for name, content in stored.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    members = read_archive_folder(spark, str(tmp_path))
+    table = _archives(spark, [(i, int(name[:4]), name, content) for i, (name, content) in enumerate(stored.items())])
+    columns = ["archive_year", "member_path", "content"]
+    assert_same_rows(rows_of(members, columns), rows_of(expand_archives(table), columns))
+    # One task for each weekly ZIP and one for the files beside them.
+    assert members.rdd.getNumPartitions() == 4
+    run = new_run_dir(spark, "test-folder")
+    target = sales_table(spark, run)
+    one = I.load_archive_folder(spark, str(tmp_path), target.name, f"{run}/one")
+    assert [(r.file_path, r.source_year) for r in one.rejected.collect()] == [("w2.zip/d.DAT", 2024)]
+    assert one.inserted.count() == spark.table(target.name).count() == 2
+    assert not I.load_archive_folder(spark, str(tmp_path), target.name, f"{run}/two").appended

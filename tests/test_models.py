@@ -19,12 +19,12 @@ from parcelflow.operators.clusters import NODE_COLUMNS, property_identity_cluste
 from parcelflow.operators.repeat_sales import repeat_sales_index
 from parcelflow.plans import ingest as I
 from parcelflow.plans import jobs
-from parcelflow.plans.incremental import compact_staged_table, upsert_staged, write_staged_table
+from parcelflow.plans.incremental import upsert_staged, write_staged_table
 from parcelflow.schemas import STAGED_COLUMNS, TARGET_COLUMNS
 from parcelflow.sources.tables import load_region_seed, read_sale_history
-from parcelflow.sources.target import CommitLog, SalesTarget
 from parcelflow.workspace import new_run_dir
 from tests.compare import assert_same_rows, rows_of
+from tests.targets import sales_table
 
 
 @pytest.fixture(scope="module")
@@ -124,22 +124,26 @@ def test_repeat_sales_index_matches_least_squares(spark, small_dir):
 
 def test_incremental_upsert_equals_full_restage(spark, small_dir):
     run = new_run_dir(spark, "test-upsert")
-    target = SalesTarget(spark, f"{run}/target", history=[f"{small_dir}/sale_history.parquet"])
-    location = f"{run}/staged"
-    write_staged_table(target.read(), location)
+    target = sales_table(spark, run, small_dir)
+    staged = f"{target.name}_staged"
+    write_staged_table(target.read(), staged)
+
+    def folders():
+        return {r.year: r.folder for r in spark.table(staged).select(
+            F.col("contract_year").alias("year"),
+            F.regexp_extract("_metadata.file_path", "/v-([0-9a-f]+)/", 1).alias("folder")).distinct().collect()}
+
+    before = folders()
     res = I.ingest_record_files(spark, spark.read.parquet(f"{small_dir}/record_lines.parquet"),
                                 target, f"{run}/load")
     new = res.inserted.select(*TARGET_COLUMNS)
-    once = upsert_staged(spark, location, target.read(), new)
+    once = upsert_staged(spark, staged, target.read(), new)
     expected = rows_of(S.stage_sales(target.read()), STAGED_COLUMNS)
     assert_same_rows(rows_of(once, STAGED_COLUMNS), expected)
-    log = CommitLog(spark, f"{location}/_commits")
-    layers = {r.step: r.rows for r in log.rows()}
-    assert 0 < layers["changes"] <= new.count() < layers["whole"]
-    twice = upsert_staged(spark, location, target.read(), new)
-    assert_same_rows(rows_of(twice, STAGED_COLUMNS), expected)
-    assert len(log.rows()) == 2
-    assert_same_rows(rows_of(compact_staged_table(spark, location), STAGED_COLUMNS), expected)
+    after, touched = folders(), {r[0] for r in new.select(F.year("contract_date")).distinct().collect()}
+    assert after != before and {y for y in before if before[y] != after[y]} <= touched < set(after)
+    assert_same_rows(rows_of(upsert_staged(spark, staged, target.read(), new), STAGED_COLUMNS), expected)
+    assert folders() == after
 
 
 def test_csv_keeps_empty_and_null_apart(spark):

@@ -10,9 +10,8 @@ from parcelflow.operators.staging import stage_sales
 from parcelflow.operators.valuation import estimate_sale_prices
 from parcelflow.plans import jobs
 from parcelflow.schemas import TARGET_COLUMNS
-from parcelflow.sources.named import replace_table
+from parcelflow.sources.catalog import replace_table
 from parcelflow.sources.tables import read_sale_history
-from parcelflow.sources.target import SalesTarget
 from parcelflow.workspace import new_run_dir
 from tests.compare import assert_same_rows, rows_of
 
@@ -55,20 +54,6 @@ def test_replaced_table_is_read_by_name_in_another_session(spark):
     assert spark.newSession().table("replaced_twice").count() == 5
 
 
-def test_target_name_shows_committed_rows_only(spark, small_dir):
-    history = f"{small_dir}/sale_history.parquet"
-    target = SalesTarget(spark, f"{new_run_dir(spark, 'test-name')}/target", [history]).ensure("test_names", "sales")
-    target.append(target.read().limit(4), "first")
-    # A made-up append that stopped before its commit.
-    target.read().limit(3).write.parquet(f"{target.location}/load_batch=interrupted")
-    target.append(target.read().limit(2), "second")
-    named = spark.newSession().table("test_names.sales")
-    assert named.columns == TARGET_COLUMNS
-    assert_same_rows(rows_of(named), rows_of(target.read()))
-    empty = SalesTarget(spark, f"{new_run_dir(spark, 'test-name')}/target").ensure("test_names", "none")
-    assert spark.table("test_names.none").columns == TARGET_COLUMNS and empty.read().count() == 0
-
-
 def test_published_star_schema(spark, small_dir):
     report = {r.table_name: r for r in jobs.publish_star_schema(spark, small_dir).collect()}
     assert len(report) == 7
