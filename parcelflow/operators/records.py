@@ -8,7 +8,7 @@ runs inside whole-stage code generation; no Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelflow.functions.dates import guard_range, parse_compact_date, parse_compact_datetime
@@ -246,12 +246,17 @@ def good_lines(scanned: DataFrame, excluded: DataFrame) -> DataFrame:
     return lookup_join(lines, dropped, "file_path", "left_anti")
 
 
-def union_batches(scanned: DataFrame, excluded: DataFrame) -> DataFrame:
+def union_batches(scanned: DataFrame, excluded: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Parse every residential sale line of the data files not in ``excluded``.
 
-    Repeated records in different files or lines all stay.
+    Repeated records in different files or lines all stay.  ``counts`` takes the
+    numbers of sale_records and residential_records as they pass by.
     """
-    residential = filter_residential(filter_sale_records(good_lines(scanned, excluded)))
-    out = parse_sales(residential, keep=["line_id", "file_path", "source_year"])
+    lines = good_lines(scanned, excluded)
+    if counts is not None:
+        sale = is_sale_record(F.col("fields"))
+        lines = lines.observe(counts, F.count_if(sale).alias("sale_records"),
+                              F.count_if(sale & is_residential(F.col("fields"))).alias("residential_records"))
+    out = parse_sales(filter_residential(filter_sale_records(lines)), keep=["line_id", "file_path", "source_year"])
     assert out.columns[3:] == SALE_COLUMNS
     return out

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelflow.operators.records import (INVALID_UTF8, SHORT_RECORD, base_name, excluded_files, file_table,
-                                          filter_residential, filter_sale_records, parse_sales,
+                                          filter_residential, filter_sale_records, is_data_file, parse_sales,
                                           parse_sales_raw, scan_records, union_batches,
                                           with_fingerprint)
 from parcelflow.schemas import SALE_COLUMNS, TARGET_COLUMNS, TARGET_SCHEMA
@@ -54,7 +54,7 @@ def loaded_among(target_ids: DataFrame, batch_ids: DataFrame) -> DataFrame:
     A load is usually small next to the target, so the batch's distinct ids
     are broadcast (after their count is checked) and the target's id column is
     filtered map-side; only matches are shuffled.  A batch beyond the limit is
-    joined with a shuffle of the target's distinct ids instead.
+    joined with a shuffle, which an indexed target's ids need not take part in.
     """
     batch_ids = cut_lineage(batch_ids.select("unique_row_id").distinct())
     matches = lookup_join(target_ids.select("unique_row_id"), batch_ids, "unique_row_id",
@@ -83,27 +83,40 @@ def merge_insert_only(target_rows: DataFrame, batch: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- record files
 
-def split_files(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(excluded file paths, rejected files) of scanned record-file lines.
+def rejected_files(files: DataFrame) -> DataFrame:
+    """Files kept by the base-name rule but rejected whole, with the reason."""
+    return files.where(F.col("kept") & F.col("reason").isNotNull()).select("file_path", "source_year", "reason")
 
-    Excluded: lost to the base-name rule or rejected whole.  Rejected: kept by
-    the base-name rule but rejected whole, with the reason.
-    """
-    files = file_table(scanned)
-    rejected = files.where(F.col("kept") & F.col("reason").isNotNull()).select(
-        "file_path", "source_year", "reason")
-    return excluded_files(files), rejected
+
+@dataclass
+class LoadCounts:
+    """Row counts that a record-file load takes as its rows pass by, without reading them again."""
+    lines: Observation         # lines_read
+    records: Observation       # sale_records, residential_records
+    parsed: Observation        # parsed_rows
+
+    @classmethod
+    def new(cls) -> "LoadCounts":
+        return cls(Observation(), Observation(), Observation())
+
+    def totals(self) -> dict[str, int]:
+        """The counts of a finished load, in the order of its stages."""
+        return self.lines.get | self.records.get | self.parsed.get
 
 
-def record_file_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def record_file_batch(lines: DataFrame, counts: LoadCounts | None = None) -> tuple[DataFrame, DataFrame]:
     """(parsed rows with source_year, rejected files) for loose record-file lines.
 
     Files are selected by the base-name rule, then rejected whole on an
-    invalid UTF-8 line or a short sale record.
+    invalid UTF-8 line or a short sale record.  The table of files is computed
+    once, for both results.
     """
     scanned = scan_records(lines)
-    excluded, rejected = split_files(scanned)
-    return union_batches(scanned, excluded), rejected
+    counts = counts or LoadCounts.new()
+    files = cut_lineage(file_table(scanned.observe(
+        counts.lines, F.count_if(is_data_file(F.col("file_path"))).alias("lines_read"))))
+    parsed = union_batches(scanned, excluded_files(files), counts.records)
+    return parsed.observe(counts.parsed, F.count(F.lit(1)).alias("parsed_rows")), rejected_files(files)
 
 
 def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: SalesTable,
@@ -117,7 +130,7 @@ def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: S
         source = parsed.select(*SALE_COLUMNS, "source_year")
     batch = with_fingerprint(source)
     staged_path = f"{run_dir}/{step}-new-rows"
-    new_rows(batch, target.read()).select(*TARGET_COLUMNS, "source_year") \
+    new_rows(batch, target.fingerprints()).select(*TARGET_COLUMNS, "source_year") \
         .write.mode("errorifexists").parquet(staged_path)
     inserted = spark.read.schema(NEW_ROW_SCHEMA).parquet(staged_path)
     appended = not inserted.isEmpty()
@@ -127,9 +140,10 @@ def _load(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, target: S
 
 
 def ingest_record_files(spark: SparkSession, lines: DataFrame, target: SalesTable,
-                        run_dir: str, yearly_table: str | None = None) -> LoadResult:
+                        run_dir: str, yearly_table: str | None = None,
+                        counts: LoadCounts | None = None) -> LoadResult:
     """Load loose record files: yearly datasets, rejects, new rows appended to the target."""
-    parsed, rejected = record_file_batch(lines)
+    parsed, rejected = record_file_batch(lines, counts)
     return _load(spark, parsed, rejected, target, yearly_table, run_dir, "records")
 
 
@@ -154,7 +168,7 @@ def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: S
     loads = f"{target.name}_loads"
     create_table(spark, loads, _LOADED_SCHEMA, "step")
     loaded = spark.table(loads).where("unique_row_id is not null")
-    missing = loaded.join(loaded_among(target.read(), loaded), "unique_row_id", "left_anti")
+    missing = loaded.join(loaded_among(target.fingerprints(), loaded), "unique_row_id", "left_anti")
     for step in sorted(r.step for r in missing.select("step").distinct().collect()):
         target.append(loaded.where(F.col("step") == step))
     parsed, _ = record_file_batch(lines)
@@ -175,7 +189,7 @@ def ingest_record_files_by_year(spark: SparkSession, lines: DataFrame, target: S
         names = known.select(base_name(F.col("file_path")).alias("name")).distinct().withColumn("again", F.lit(True))
         rows = (with_fingerprint(of_year.select(*SALE_COLUMNS, "file_path")).join(known, "file_path", "left_anti")
                 .withColumn("name", base_name(F.col("file_path"))).join(names, "name", "left"))
-        present = loaded_among(target.read(), rows)
+        present = loaded_among(target.fingerprints(), rows)
         new = rows.join(present, "unique_row_id", "left_anti").union(
             rows.where("again is null").join(own, "unique_row_id", "left_semi"))
         handled = of_year.select("file_path").distinct()

@@ -165,12 +165,12 @@ def merge_insert_only(spark: SparkSession, d: str) -> DataFrame:
     whose fingerprint the target lacks (units sharing a fingerprint all stay).
     """
     run = new_run_dir(spark, "merge")
-    target = _target(spark, d, run)
+    target = _target(spark, d, run).index_fingerprints()
     scanned = _scanned(spark, d)
     rejected = R.quarantine_files(scanned).select("file_path")
     batch = R.with_fingerprint(R.union_batches(scanned, rejected).select(*SALE_COLUMNS))
     staged_path = f"{run}/new-rows"
-    I.merge_insert_only(target.read(), batch).write.parquet(staged_path)
+    I.merge_insert_only(target.fingerprints(), batch).write.parquet(staged_path)
     inserted = spark.read.parquet(staged_path)
     target.append(inserted)
     return inserted.select(*TARGET_COLUMNS)
@@ -640,32 +640,16 @@ def publish_star_schema(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Row counts across the load stages, from raw lines to staged sales."""
+    """Row counts across the load stages, from raw lines to staged sales, taken during the load."""
     run = new_run_dir(spark, "reconcile")
-    lines = _lines(spark, d)
-    scanned = R.scan_records(lines)
-    excluded, rejected = I.split_files(scanned)
-    sale = R.filter_sale_records(R.good_lines(scanned, excluded))
-    residential = R.filter_residential(sale)
-    target = _target(spark, d, run)
-    before = target.read()
-    res = I.ingest_record_files(spark, lines, target, run)
-    staged = S.stage_sales(target.read())
-    parts = [
-        M.count_rows("lines_read", scanned.where(R.is_data_file(F.col("file_path")))),
-        M.count_rows("files_rejected", rejected),
-        M.count_rows("sale_records", sale),
-        M.count_rows("residential_records", residential),
-        M.count_rows("parsed_rows", R.parse_sales(residential)),
-        M.count_rows("target_before", before),
-        M.count_rows("inserted_rows", res.inserted),
-        M.count_rows("target_after", target.read()),
-        M.count_rows("staged_rows", staged),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    target, counts = _target(spark, d, run), I.LoadCounts.new()
+    before = target.read().count()
+    res = I.ingest_record_files(spark, _lines(spark, d), target, run, counts=counts)
+    seen = counts.totals()
+    rows = [("lines_read", seen.pop("lines_read")), ("files_rejected", res.rejected.count()), *seen.items(),
+            ("target_before", before), ("inserted_rows", res.inserted.count()), ("target_after", target.read().count()),
+            ("staged_rows", S.stage_sales(target.read()).count())]
+    return spark.createDataFrame(rows, "stage string, rows long")
 
 
 def incremental_stage_upsert(spark: SparkSession, d: str) -> DataFrame:

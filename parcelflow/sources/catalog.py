@@ -9,12 +9,36 @@ for a retention job.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The number of a write's folder for unfinished files.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
+
+
+@contextmanager
+def own_attempt(spark: SparkSession) -> Iterator[None]:
+    """Appends made inside publish only their own files.
+
+    Otherwise all writes to a table use the same folder for unfinished files, and
+    an append also publishes what an earlier one left there when it was stopped.
+    """
+    before = spark.conf.get(_ATTEMPT, None)
+    spark.conf.set(_ATTEMPT, str(uuid.uuid4().int % 2**31))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_ATTEMPT)
+        else:
+            spark.conf.set(_ATTEMPT, before)
+
+
 def create_database(spark: SparkSession, table: str, location: str | None = None) -> None:
     """Create the database of ``table`` when missing, by default in the warehouse folder."""
     database = table.rpartition(".")[0]
