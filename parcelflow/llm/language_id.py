@@ -196,7 +196,12 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     Learns from the labelled rows of ``docs`` and rejects documents without a
     letter and those whose best language has a lower share than ``min_score``.
+    If no row is labelled, nothing can be told apart and all documents stay that
+    have a letter.  Rows without a ``doc_id`` go.
     """
-    found = identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}") & F.col("doc_id").isNotNull())
+    found = identify_languages(docs, model)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)

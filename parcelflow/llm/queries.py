@@ -40,10 +40,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's repetition figures and whether it repeats itself too much to keep."""
+    """Every document's repetition figures and whether it repeats itself too much to keep.
+
+    Short repeats may cover a fifth of a text, those of ten words and more a tenth,
+    and none may be longer than 50 words.
+    """
     found = repetition.measure_repetition(_documents(spark, data_dir))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    fine = (F.col("covered_words") <= 0.2 * F.col("n_words")) & (F.col("longest_repeat") <= 50)
+    fine = (10 * F.col("covered_words") <= F.col("n_words")) & (F.col("longest_repeat") <= 50)
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & fine).alias("kept"), "covered_words",
                         "longest_repeat")

@@ -16,9 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from parcelflow.llm import (context_mixing, language_id, line_dedup, packing, pseudonyms, repetition,
+from parcelflow.llm import (context_mixing, language_id, line_dedup, packing, pseudonyms, queries, repetition,
                             simhash, viterbi)
 from parcelflow.llm.components import connected_components
+from parcelflow.workspace import cut_lineage
 
 SCHEMA = "doc_id long, text string, lang string, chunk int, word string"
 SYLLABLES = {"en": "the er on an re he in ed".split(), "de": "der sch ein ung ach ü keit ie".split()}
@@ -270,19 +271,54 @@ def test_crowded_buckets_match_brute_force(spark):
         own[rng.randrange(12)], own[rng.randrange(12)] = prose(rng, 2).split()
         lines.append(" ".join([*own, passage, prose(rng, 3)]))
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    sketches = line_dedup.sketch_lines(docs).localCheckpoint()
+    sketches = cut_lineage(line_dedup.sketch_lines(docs))
     found = {r.doc_id: r.component for r in line_dedup.similar_lines(docs, sketches, 0.8).join(sketches, "id").collect()}
-    bands = {r.doc_id: set(r.bands) for r in sketches.collect()}
     sets = [shingle_set(x) for x in lines]
     group = list(range(len(lines)))
     for a, b in combinations(group[:], 2):
-        if bands[a] & bands[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
             group = [group[a] if g == group[b] else g for g in group]
     expected = {frozenset(i for i, h in enumerate(group) if h == g) for g in group if group.count(g) > 1}
     assert len(expected) > 20
     assert {frozenset(i for i in found if found[i] == c) for c in found.values()} == expected
 
 
+def test_most_similar_lines_are_found(spark):
+    """Made-up lines changed more and more, against all pairs."""
+    rng = random.Random(8)
+    lines = []
+    for _ in range(120):
+        words = prose(rng, rng.randint(12, 60)).split()
+        for _ in range(3):
+            lines.append(" ".join(words))
+            words[rng.randrange(len(words))] = prose(rng, 1)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sketches = cut_lineage(line_dedup.sketch_lines(docs))
+    found = {r.doc_id: r.component for r in line_dedup.similar_lines(docs, sketches, 0.8).join(sketches, "id").collect()}
+    sets = [shingle_set(x) for x in lines]
+    similar = [(a, b) for a, b in combinations(range(len(lines)), 2)
+               if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    joined = sum(found.get(a, -1) == found.get(b, -2) for a, b in similar)
+    assert len(similar) > 150 and joined >= 0.95 * len(similar)
+
+
+def test_blank_lines_missing_ids_and_other_columns(spark):
+    """Made-up texts with CRLF line ends, a row without an id, and columns named like the operator's own."""
+    text = "first line here\r\n\r\nsecond line here\r\n\r\n"
+    rows = [(1, text, "a", 5), (2, text, "b", 6), (None, text, "c", 7)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, kept string, row int"))
+    assert found.columns == ["doc_id", "text", "kept", "row"]
+    assert {tuple(r) for r in found.collect()} == {rows[0], (2, "\r\n\r\n", "b", 6), rows[2]}
+
+
+def test_shingles_keep_letters_whole(spark):
+    line = "".join(chr(0x1F600 + i) for i in range(9)) + "é"
+    shingles = spark.range(1).select(line_dedup._shingles(F.lit(line))).first()[0]
+    hashes, ends = line_dedup.shingle_hashes(pa.array([line, "short", line[1:9]]))
+    assert shingles == [line[i:i + 8] for i in range(3)]
+    assert ends.tolist() == [0, 3, 4, 5] and hashes[1] == hashes[4] and len(set(hashes.tolist())) == 4
+
+
 def test_lines_without_spaces_are_compared_whole(spark):
     """Made-up lines that differ in their first characters only."""
     rng = random.Random(5)
@@ -312,6 +348,63 @@ def test_pseudonyms(spark):
     assert found[5] == f"see {new[2]}" and not any(new[k] in text for k in (2, 4, 5, 6, 7))
 
 
+def test_long_cards_and_month_first_dates_keep_their_differences(spark):
+    # Made-up numbers and dates.
+    def card(start, size):
+        body = str(start).zfill(size - 1)
+        return body + next(c for c in "0123456789" if luhn(body + c))
+
+    values = [card(n, size) for size in (18, 19) for n in (1, 999999999, 99999999999999999, 99999999999999998)]
+    values += ["12/25/1990", "25/12/1990", "12/26/1990", "02/13/2000"]
+    found = pseudonyms.pseudonymize(
+        spark.createDataFrame([(f"see {v} {v}",) for v in values], "text string"), "k").collect()
+    new = [r.text.split()[1:] for r in found]
+    assert all(a == b for a, b in new) and len({a for a, _ in new}) == len(values)
+    assert not {a for a, _ in new} & set(values)
+    assert all(len(a) == len(v) and luhn(a) for (a, _), v in zip(new[:8], values))
+    assert [int(new[i][0][3:5]) > 12 for i in (8, 10, 11)] == [True] * 3
+
+
+def test_key_is_secret(spark, capsys):
+    docs = spark.createDataFrame([("call 377 555-0271",)], "text string")
+    found = pseudonyms.pseudonymize(docs, "made-up-key")
+    found.explain(True)
+    assert "Subquery" in (plan := capsys.readouterr().out) and "made-up-key" not in plan
+    assert found.columns == ["text"]
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymize(docs, "")
+    assert pseudonyms.key_of(spark) != pseudonyms.key_of(spark)
+
+
+def test_unlabelled_documents_with_letters_stay(docs, rows):
+    kept = language_id.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert {r.doc_id for r in kept} == {r[0] for r in rows if any(c.isalpha() for c in r[1] or "")}
+
+
+def test_repetition_verdict_matches_brute_force(spark, tmp_path):
+    """Made-up texts that repeat runs of 6, 12 and 60 words."""
+    rng = random.Random(9)
+    texts = [None, "too short"]
+    for run, size in [(0, 50), (6, 200), (12, 100), (12, 200), (12, 300), (60, 1500), (50, 1500), (30, 100)]:
+        own = [f"{prose(rng, 1)}{i}" for i in range(size)]
+        texts.append(" ".join(own[:size // 2] + own[:run] + own[size // 2:]))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def covered(words, window):
+        places = {}
+        for i in range(len(words) - window + 1):
+            places.setdefault(tuple(words[i:i + window]), []).append(i)
+        return len({i + k for at in places.values() if len(at) > 1 for i in at for k in range(window)})
+
+    expected = {}
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        base = len(words) < 10 or covered(words, 5) > 0.2 * len(words)
+        expected[i] = (base, not base and covered(words, 10) <= 0.1 * len(words) and not covered(words, 51))
+    found = {r.doc_id: (r.base_failed, r.kept) for r in queries.repetition_verdicts(spark, str(tmp_path)).collect()}
+    assert found == expected and (False, False) in expected.values()
+
+
 def test_permutation_hits_every_value(spark):
     values = spark.range(600).select(pseudonyms.permuted(F.col("id"), 20, 30, "k").alias("v")).collect()
     assert sorted(r.v for r in values) == list(range(600))
