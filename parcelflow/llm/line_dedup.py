@@ -27,8 +27,6 @@ BANDS, ROWS = 6, 3
 BLOCK = 1000
 # 64-bit words of the bitmaps that rule out most pairs before their shingles are compared.
 WORDS = 32
-# Counters for how common shingles are; those that share one count as equally common.
-COUNTERS = 1 << 18
 # White space that doesn't make a line: a text with CRLF line ends has blank lines too.
 _INK = r"[^\x20\x09-\x0D]"
 
@@ -117,7 +115,7 @@ def _shingles(line: Column) -> Column:
 
 def _filed(lines: DataFrame) -> DataFrame:
     """``lines`` (id, label, keys, ...) once for each key that holds several labels, with its number n of lines."""
-    filed = lines.withColumn("key", F.explode("keys")).drop("keys")
+    filed = lines.withColumn("key", F.explode("keys"))
     sizes = (filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("one"),
                                       F.max("label").alias("other"))
              .where("one < other").select("key", "n"))
@@ -154,42 +152,6 @@ def _bitmaps(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "id long, text string, size long, bits array<long>")
 
 
-def _rare_shingles(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """(id, keys): the rarest shingles of each of ``texts``, so many that similar lines share one.
-
-    Sets of that similarity agree on all but a share of their members, so in any
-    common order their first ones can't all differ.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for part in text_slices(batches):
-            total += np.bincount((_distinct_shingles(part.column("text"))[1] % np.uint64(COUNTERS)).astype(np.int64),
-                                 minlength=COUNTERS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
-
-    texts = texts.select("id", "text")
-    counted = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    common = np.zeros(COUNTERS, np.int64)
-    common[counted["at"].to_numpy(np.int64)] = counted["n"]
-    shared = texts.sparkSession.sparkContext.broadcast(common)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            line, hashes = _distinct_shingles(part.column("text"))
-            order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)], line))
-            sizes = np.bincount(line, minlength=len(part))
-            ends = np.append(0, np.cumsum(sizes))
-            # The small term keeps lines that are exactly as similar as wanted.
-            need = np.minimum(sizes, np.floor((1 - min_similarity) * sizes + 1e-6).astype(np.int64) + 1)
-            chosen = hashes[order][np.arange(len(line)) - ends[line] < need[line]]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(need)), pa.int32()),
-                                                             pa.array(chosen.view(np.int64)))], ["id", "keys"])
-
-    return texts.mapInArrow(choose, "id long, keys array<long>")
-
-
 def _close(min_similarity: float) -> Column:
     """Whether the bitmaps of two lines (size, bits and size2, bits2) let them be similar.
 
@@ -200,33 +162,42 @@ def _close(min_similarity: float) -> Column:
     return (1 + min_similarity) * differ <= (1 - min_similarity) * (F.col("size") + F.col("size2")) + 1e-6
 
 
-def _still_apart(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs (a, b) of ``lines`` (id, label, key, n, size, bits) that hold all similar ones of a bucket.
+def _similar(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether the shingle sets of two lines have at least the wanted Jaccard similarity."""
+    # One structure in an array, so that each set is built once for both uses.
+    sets = F.array(F.struct(_shingles(one).alias("a"), _shingles(other).alias("b")))
+    return F.exists(sets, lambda s: F.size(F.array_intersect(s.a, s.b))
+                    >= min_similarity * F.size(F.array_union(s.a, s.b)))
+
+
+def _links_apart(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """All similar pairs (a, b) of ``lines`` (id, label, key, keys, n, text, size, bits) in one bucket
+    that have different labels.
 
-    Every line meets every other of its bucket that has another label.  A large
-    bucket is cut into blocks, and every two blocks meet on their own, so no
-    task grows with the bucket.  Only pairs that cannot be similar are left out.
+    A large bucket is cut into blocks, and every two blocks meet on their own, so
+    no task grows with the bucket.  Lines are compared where they meet, after
+    their bitmaps, and in the first bucket they share; so only links leave the join.
     """
+    columns = ["id", "label", "keys", "text", "size", "bits"]
     blocks = F.ceil(F.col("n") / BLOCK)
     members = lines.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("last", blocks - 1)
-    rows = members.select("key", "id", "label", "size", "bits", F.col("own").alias("i"),
-                          F.explode(F.sequence("own", "last")).alias("j"))
-    columns = members.select("key", *[F.col(c).alias(f"{c}2") for c in ("id", "label", "size", "bits")],
-                             F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("i"), F.col("own").alias("j"))
+    rows = members.select("key", *columns, F.col("own").alias("i"), F.explode(F.sequence("own", "last")).alias("j"))
+    others = members.select("key", *[F.col(c).alias(f"{c}2") for c in columns],
+                            F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("i"), F.col("own").alias("j"))
     once = (F.col("i") < F.col("j")) | (F.col("id") < F.col("id2"))
-    return (rows.join(columns, ["key", "i", "j"]).where((F.col("label") != F.col("label2")) & once & _close(min_similarity))
-            .select(*_pair("id", "id2")).distinct())
+    first = F.array_min(F.array_intersect("keys", "keys2")) == F.col("key")
+    return (rows.join(others, ["key", "i", "j"])
+            .where((F.col("label") != F.col("label2")) & once & _close(min_similarity) & first
+                   & _similar(F.col("text"), F.col("text2"), min_similarity))
+            .select(*_pair("id", "id2")))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the wanted Jaccard similarity."""
     both = pairs.join(texts.toDF("a", "line_a", "size", "bits"), "a").join(
         texts.toDF("b", "line_b", "size2", "bits2"), "b")
-    # One structure in an array, so that each set is built once for both uses.
-    sets = F.array(F.struct(_shingles(F.col("line_a")).alias("a"), _shingles(F.col("line_b")).alias("b")))
-    similar = F.exists(sets, lambda s: F.size(F.array_intersect(s.a, s.b))
-                       >= min_similarity * F.size(F.array_union(s.a, s.b)))
-    return both.where(_close(min_similarity) & similar).select("a", "b")
+    return both.where(_close(min_similarity) & _similar(F.col("line_a"), F.col("line_b"), min_similarity)) \
+        .select("a", "b")
 
 
 def similar_lines(docs: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
@@ -235,8 +206,8 @@ def similar_lines(docs: DataFrame, sketches: DataFrame, min_similarity: float) -
     Lines that share a band are candidates.  First each is compared with the
     most frequent line of its buckets, the likely original of the others, which
     joins most copies at little cost.  Lines that still share a bucket with one
-    they are not joined to then find every similar one of these by their rarest
-    shingles, so lines around a common passage don't all meet.
+    they are not joined to are then compared with all of these, however many
+    share the bucket.
     """
     members = _filed(sketches.select("id", "copies", F.col("bands").alias("keys"), F.col("id").alias("label")))
     heads = members.groupBy("key").agg(F.max(F.struct("copies", "id")).alias("head")).select(
@@ -248,10 +219,7 @@ def similar_lines(docs: DataFrame, sketches: DataFrame, min_similarity: float) -
     groups = connected_components(_verified(pairs, texts, min_similarity)).toDF("id", "component")
     labelled = near.join(groups, "id", "left").select(
         "id", F.coalesce("component", "id").alias("label"), F.col("bands").alias("keys"))
-    apart = cut_lineage(_filed(labelled).select("id", "label").distinct().join(texts, "id"))
-    shingles = _filed(apart.select("id", "label").join(_rare_shingles(apart, min_similarity), "id"))
-    links = _verified(_still_apart(shingles.join(apart.select("id", "size", "bits"), "id"), min_similarity),
-                      texts, min_similarity)
+    links = _links_apart(_filed(labelled).join(texts, "id"), min_similarity)
     return connected_components(groups.toDF("a", "b").union(links)).toDF("id", "component")
 
 
