@@ -115,7 +115,7 @@ def _shingles(line: Column) -> Column:
 
 def _filed(lines: DataFrame) -> DataFrame:
     """``lines`` (id, label, keys, ...) once for each key that holds several labels, with its number n of lines."""
-    filed = lines.withColumn("key", F.explode("keys"))
+    filed = lines.withColumn("key", F.explode("keys")).drop("keys")
     sizes = (filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("one"),
                                       F.max("label").alias("other"))
              .where("one < other").select("key", "n"))
@@ -219,7 +219,8 @@ def similar_lines(docs: DataFrame, sketches: DataFrame, min_similarity: float) -
     groups = connected_components(_verified(pairs, texts, min_similarity)).toDF("id", "component")
     labelled = near.join(groups, "id", "left").select(
         "id", F.coalesce("component", "id").alias("label"), F.col("bands").alias("keys"))
-    links = _links_apart(_filed(labelled).join(texts, "id"), min_similarity)
+    apart = _filed(labelled).join(texts, "id").join(near.select("id", F.col("bands").alias("keys")), "id")
+    links = _links_apart(apart, min_similarity)
     return connected_components(groups.toDF("a", "b").union(links)).toDF("id", "component")
 
 
