@@ -247,11 +247,13 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
     gone = linked.join(heads, ["component", "at"], "left_anti").select("id")
     kept = (sketches.join(gone, "id", "left_anti").groupBy("doc_id")
             .agg(F.collect_set("line_no").alias("kept")))
-    lines = F.split("text", "\n")
-    blank = F.filter(F.transform(lines, lambda line, i: F.when(~line.rlike(_INK), i)), lambda i: i.isNotNull())
+    # The other columns travel in one, so that they may have any name.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    split = (docs.select("doc_id", "text", F.struct(F.lit(None).alias("none"), *others).alias("row"))
+             .join(kept, "doc_id", "left").withColumn("lines", F.split("text", "\n")))
+    blank = F.filter(F.transform("lines", lambda line, i: F.when(~line.rlike(_INK), i)), lambda i: i.isNotNull())
     stay = F.array_sort(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))
     text = F.when(F.col("doc_id").isNull(), F.col("text")).when(
-        F.col("text").isNotNull(), F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
-    # The row travels whole, so that its other columns may have any name.
-    split = docs.select("doc_id", "text", F.struct("*").alias("row")).join(kept, "doc_id", "left")
-    return split.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+        F.col("text").isNotNull(), F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n"))
+    own = {"doc_id": F.col("doc_id"), "text": text}
+    return split.select(*[own[c].alias(c) if c in own else F.col("row")[c].alias(c) for c in docs.columns])
