@@ -202,13 +202,50 @@ def test_text_probabilities(docs, rows):
         assert math.isfinite(r.score) and r.score < 0
 
 
-def test_spelling_is_a_distribution():
-    tables = np.random.default_rng(1).integers(0, 9, (2, context_mixing._ORDERS * context_mixing._SLOTS))
-    model = context_mixing.Spelling(*tables)
-    letters = [chr(c) for c in range(128) if c != 10]
-    # One-letter words and the empty one, plus everything that goes on after the first letter.
-    first = sum(10 ** model.log10([c])[0] for c in letters)
-    assert 0 < first + 10 ** model.log10([""])[0] <= 1
+def plain_contexts(text, i):
+    """The bytes that each context of byte i consists of."""
+    starts = [0] + [j + 1 for j in range(i) if text[j] in b" \t\n\v\f\r"]
+    padded = b"\xff" * 5 + text[:i]
+    return text[starts[-1]:i], text[starts[-2] if len(starts) > 1 else 0:i], padded[-2:], padded[-3:], padded[-5:]
+
+
+def test_mixed_bits_match_a_plain_reading():
+    learnt = ["the hand and the  rest", "a hand\n", "", "né the rest"]
+    data, ends = context_mixing.text_bytes(pa.array(learnt))
+    counts = np.zeros((context_mixing.CONTEXTS, 1 << 22), np.uint32)
+    context_mixing.count_bits(data, ends, counts)
+    mixer = context_mixing.BitMixer.untrained(context_mixing.log_odds(counts.ravel()))
+    seen = Counter()
+    for text in (x.encode() + b"\xff" for x in learnt):
+        for i, byte in enumerate(text):
+            for k, context in enumerate(plain_contexts(text, i)):
+                for j in range(8):
+                    seen[k, context, j, byte >> 8 - j, byte >> 7 - j & 1] += 1
+
+    def odds(k, context, j, byte):
+        zeros, ones = (seen[k, context, j, byte >> 8 - j, bit] for bit in (0, 1))
+        return round(math.log((ones + 0.4) / (zeros + 0.4)) * 16) / 16
+
+    texts = ["The hand and a rest ", "né", "", "hand hand hand"]
+    for text, found in zip(texts, mixer.read(*context_mixing.text_bytes(pa.array(texts)))[0]):
+        text, weights, expected = text.lower().encode() + b"\xff", {}, 0.0
+        for i, byte in enumerate(text):
+            contexts = plain_contexts(text, i)
+            for j in range(8):
+                gate = sum(odds(k, c, j // 4 * 4, byte) != 0 for k, c in enumerate(contexts))
+                own = weights.setdefault((gate, j), [0.3] * len(contexts))
+                given = [odds(k, c, j, byte) for k, c in enumerate(contexts)]
+                one = 1 / (1 + math.exp(-sum(w * x for w, x in zip(own, given))))
+                bit = byte >> 7 - j & 1
+                expected += math.log(one if bit else 1 - one)
+                weights[gate, j] = [w + 0.01 * (bit - one) * x for w, x in zip(own, given)]
+        assert found == pytest.approx(expected, rel=1e-4)
+
+
+def test_long_texts_are_read_whole():
+    mixer = context_mixing.BitMixer.untrained(np.zeros(context_mixing.CONTEXTS << 16, np.int8))
+    texts = pa.array(["ab " * 5000, "x"])
+    assert mixer.read(*context_mixing.text_bytes(texts))[0] == pytest.approx([-15001 * 8 * math.log(2), -16 * math.log(2)])
 
 
 def test_sentencepiece_ids_have_the_best_score():
@@ -251,11 +288,6 @@ def test_crowded_buckets_are_divided(spark, monkeypatch):
     assert {r.doc_id for r in found if r.text} == set(range(30))
 
 
-def test_spelling_sees_six_letters():
-    last = [[slots[:, -2] for slots, *_ in context_mixing.Spelling.bits([word])] for word in ("xabcdeq", "yabcdeq")]
-    assert all((a != b).any() for a, b in zip(*last))
-
-
 def shingle_set(line):
     return {line[i:i + 8] for i in range(max(len(line) - 7, 1))}
 
