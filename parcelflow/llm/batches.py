@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 # Stands where a text may be cut into units that are encoded alone.
 UNIT_MARK = "\x01"
-# Distinct units whose ids a task remembers.
-_REMEMBERED = 300_000
+# Distinct units after which a worker starts a new memory of their ids; it keeps the one before as well.
+_REMEMBERED = 500_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -65,6 +65,7 @@ class UnitEncoder(ABC):
 
     def __init__(self):
         self._forget()
+        self._forget()
 
     @abstractmethod
     def unit_ids(self, units: list[str]) -> list[list[int]]:
@@ -79,17 +80,24 @@ class UnitEncoder(ABC):
         """Prepared texts with ``UNIT_MARK`` between units."""
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids = np.zeros(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
-
-    def _learn(self, units: list[str]) -> None:
-        found = self.unit_ids(units)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        self._known.update(zip(units, range(len(self._known), len(self._known) + len(units))))
-        self._ids = np.concatenate([self._ids, ids])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        """Drop the older memory and start a new one."""
+        self._older = getattr(self, "_known", {})
+        self._known: dict[str, bytes] = {}
+
+    def _ids_of(self, units: list[str]) -> list[bytes]:
+        """The ids of each unit as 32-bit numbers, encoded only if it isn't remembered."""
+        if len(self._known) + len(units) > _REMEMBERED:
+            self._forget()
+        known, older = self._known, self._older
+        new = []
+        for unit in units:
+            if unit not in known:
+                if unit in older:
+                    known[unit] = older[unit]
+                else:
+                    new.append(unit)
+        known.update(zip(new, (np.array(ids, np.uint32).tobytes() for ids in self.unit_ids(new))))
+        return [known[unit] for unit in units]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and where each text's begin (one more at the end).
@@ -103,12 +111,9 @@ class UnitEncoder(ABC):
                               zip(texts.to_pylist(), own.to_pylist(), parts.to_pylist())],
                              pa.list_(pa.string()))
         codes, distinct = coded(parts.flatten())
-        units = distinct.to_pylist()
-        if len(self._known) + len(units) > _REMEMBERED:
-            self._forget()
-        self._learn([u for u in units if u not in self._known])
-        places = np.fromiter(map(self._known.__getitem__, units), np.int64, len(units))[codes]
-        starts, sizes = self._ends[places], self._ends[places + 1] - self._ends[places]
+        found = self._ids_of(distinct.to_pylist())
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, sizes = (np.cumsum(size) - size)[codes], size[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
         return ids, ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -17,7 +18,7 @@ from parcelflow.llm.batches import UNIT_MARK, UnitEncoder, text_slices
 from parcelflow.workspace import new_run_dir
 
 END_OF_DOCUMENT = 0
-_BLANK = r"[\s\x{0b}\x{85}\p{Z}]"
+_BLANK, _FILLED = r"[\s\x{0b}\x{85}\p{Z}]", r"[^\s\x{0b}\x{85}\p{Z}]"
 
 
 class BytePairTokenizer(UnitEncoder):
@@ -26,7 +27,8 @@ class BytePairTokenizer(UnitEncoder):
     A unit is a word with the space before it.  The split pattern of byte-level
     BPE always starts a new piece at such a space, so the units' ids joined are
     the ids of the text.  That fails only around a space with white space on
-    both sides; texts that hold one are encoded whole.
+    both sides; texts that hold one are encoded whole.  A full stop or comma after a
+    letter also starts a piece, and so does what follows a single line break.
     """
 
     def __init__(self, path: str):
@@ -36,13 +38,21 @@ class BytePairTokenizer(UnitEncoder):
         self._model = Tokenizer.from_file(path)
 
     def unit_ids(self, units: list[str]) -> list[list[int]]:
-        return [x.ids for x in self._model.encode_batch(units, add_special_tokens=False)]
+        return [x.ids for x in self._model.encode_batch_fast(units, add_special_tokens=False)]
 
     def marked(self, texts: pa.Array) -> pa.Array:
-        spaced = pc.replace_substring(texts, " ", UNIT_MARK + " ")
+        spaced = pc.replace_substring_regex(texts, r"(\pL)([.,])", rf"\1{UNIT_MARK}\2")
+        spaced = pc.replace_substring_regex(spaced, rf"({_FILLED}\n)({_FILLED})", rf"\1{UNIT_MARK}\2")
+        spaced = pc.replace_substring(spaced, " ", UNIT_MARK + " ")
         return pc.if_else(pc.match_substring_regex(texts, f"{_BLANK} {_BLANK}"), texts, spaced)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> BytePairTokenizer:
+    """The worker's tokenizer, which remembers words from one task to the next."""
+    return BytePairTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int) -> DataFrame:
     """Documents (doc_id, text) as pieces of at most ``max_tokens`` tokens.
 
@@ -55,7 +65,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int) -> DataFrame:
               "place long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part = BytePairTokenizer(tokenizer), TaskContext.get().partitionId()
+        model, part = _tokenizer(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(max_tokens + 1, np.int64)
         for rows in text_slices(batches):
             ids, ends = model.encode(pc.fill_null(rows.column("text"), ""))

@@ -248,19 +248,30 @@ def test_long_texts_are_read_whole():
     assert mixer.read(*context_mixing.text_bytes(texts))[0] == pytest.approx([-15001 * 8 * math.log(2), -16 * math.log(2)])
 
 
-def test_sentencepiece_ids_have_the_best_score():
+def test_sentencepiece_ids_are_the_best_path():
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    library, own = sentencepiece.SentencePieceProcessor(model_file=path), viterbi.PieceEncoder(path)
-    scores = {library.id_to_piece(i): library.get_score(i) for i in range(259, library.get_piece_size())}
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    values = -np.random.default_rng(4).uniform(5, 15, library.get_piece_size())
+    own = viterbi.PieceEncoder(path, values)
+    pieces = {library.id_to_piece(i): i for i in range(259, library.get_piece_size())}
     texts = ["hest", "other the  end", "né 𝄞x", "", "a\x01b c", "ariear enestion."]
     ids, ends = own.encode(pa.array(texts))
     assert own.decode(ids, ends).to_pylist() == texts
     for k in (0, 1, 5):
-        text, best = "▁" + texts[k].replace(" ", "▁"), [0.0]
+        text, best = "▁" + texts[k].replace(" ", "▁"), [(0.0, [])]
         for end in range(1, len(text) + 1):
-            best.append(max(best[a] + scores[text[a:end]] for a in range(end) if text[a:end] in scores))
-        assert sum(library.get_score(int(i)) for i in ids[ends[k]:ends[k + 1]]) == best[-1]
+            found = [(best[a], pieces[text[a:end]]) for a in range(end) if text[a:end] in pieces]
+            best.append(max((score + values[i], [*path, i]) for (score, path), i in found))
+        assert ids[ends[k]:ends[k + 1]].tolist() == best[-1][1]
+
+
+def test_piece_scores_follow_the_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.createDataFrame([("the the the of",)] * 4 + [(None,)], "text string")
+    ids = viterbi.PieceEncoder(path, scores := viterbi.learn_piece_scores(docs, path)).encode(pa.array(["the of"]))[0]
+    assert np.exp(scores).sum() == pytest.approx(1) and len(ids) == 2
+    assert np.exp(scores[ids[0]] - scores[ids[1]]) == pytest.approx(3, rel=0.1)
 
 
 def test_encoded_documents_are_restored(docs):
