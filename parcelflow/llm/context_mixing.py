@@ -22,8 +22,8 @@ END = "\n"
 _END_BYTE = 0xFF
 # Contexts: the word so far, that with the word before, and the last two, three and five bytes.
 CONTEXTS = 5
-# Slots of each context's table: one for this many bytes of training text, within these limits.
-_BYTES_PER_SLOT, _FEWEST_SLOTS, _MOST_SLOTS = 8, 1 << 16, 1 << 22
+# Slots of each context's table: at least one for this many bytes of training text, within these limits.
+_BYTES_PER_SLOT, _FEWEST_SLOTS, _MOST_SLOTS = 1, 1 << 16, 1 << 22
 _GATES = CONTEXTS + 1
 _FIRST_WEIGHT, _STEP = 0.3, 0.01
 # Log odds are kept in whole sixteenths.
