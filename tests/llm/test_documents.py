@@ -274,6 +274,13 @@ def test_piece_scores_follow_the_texts(spark):
     assert np.exp(scores[ids[0]] - scores[ids[1]]) == pytest.approx(3, rel=0.1)
 
 
+def test_piece_scores_count_every_text(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.range(9000).selectExpr("if(id % 3 = 0, 'of', 'the') AS text")
+    ids = viterbi.PieceEncoder(path, scores := viterbi.learn_piece_scores(docs, path)).encode(pa.array(["the of"]))[0]
+    assert np.exp(scores[ids]) * (9000 + 0.1 * len(scores)) == pytest.approx([6000.1, 3000.1])
+
+
 def test_encoded_documents_are_restored(docs):
     assert [r.restored for r in viterbi.encode_documents(docs).collect()] == [True] * docs.count()
 
