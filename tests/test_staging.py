@@ -97,3 +97,8 @@ def test_result_independent_of_partitioning(spark, small_dir):
     a = rows_of(S.stage_sales(h), STAGED_COLUMNS)
     b = rows_of(S.stage_sales(h.repartition(13, F.rand(7))), STAGED_COLUMNS)
     assert_same_rows(a, b)
+
+
+def test_staging_moves_rows_once(spark, small_dir):
+    plan = S.stage_sales(read_sale_history(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
