@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators.joins import lookup_join
-from parcelflow.operators.staging import classify, dedup_exact, dedup_latest, standard_columns
+from parcelflow.operators.staging import classify, latest_sales, standard_columns
 from parcelflow.schemas import SALE_KEYS
 from parcelflow.sources.catalog import create_database, create_table, replace_partitions
 from parcelflow.workspace import cut_lineage
@@ -24,7 +24,7 @@ def sale_key() -> Column:
 
 def _stage_with_key(target_rows: DataFrame) -> DataFrame:
     """Staged rows with the raw sale key of each kept version and the year it is stored under."""
-    latest = dedup_latest(dedup_exact(target_rows)).withColumn("sale_key", sale_key())
+    latest = latest_sales(target_rows).withColumn("sale_key", sale_key())
     return classify(latest).select(*standard_columns(), "property_type", "property_type_flag", "sale_key",
                                    F.year("contract_date").alias("contract_year"))
 
