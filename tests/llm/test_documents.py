@@ -466,3 +466,8 @@ def test_permutation_hits_every_value(spark):
     lambda d: context_mixing.score_texts(d, F.lit(True))])
 def test_empty_table(docs, job):
     assert job(docs.where("false")).count() == 0
+
+
+def test_identified_documents_are_not_joined_back(docs):
+    plan = language_id.keep_identified(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
