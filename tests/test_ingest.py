@@ -399,3 +399,12 @@ def test_archives_in_a_folder_load_like_stored_ones(spark, tmp_path):
     assert [(r.file_path, r.source_year) for r in one.rejected.collect()] == [("w2.zip/d.DAT", 2024)]
     assert one.inserted.count() == spark.table(target.name).count() == 2
     assert not I.load_archive_folder(spark, str(tmp_path), target.name, f"{run}/two").appended
+
+
+def test_small_archives_share_tasks(spark, tmp_path):
+    names = {f"w{i}.zip": _zip({f"{i}.DAT": b"A;made up for the test\n"}) for i in range(400)}
+    (tmp_path / "2024").mkdir()
+    (tmp_path / "2024" / "one.zip").write_bytes(_zip(names))
+    members = read_archive_folder(spark, str(tmp_path))
+    assert 1 < members.rdd.getNumPartitions() < 100
+    assert {r.member_path for r in members.collect()} == {f"w{i}.zip/{i}.DAT" for i in range(400)}
