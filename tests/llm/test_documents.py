@@ -119,6 +119,23 @@ def test_packing_keeps_every_token(docs, rows):
     assert len(used) <= math.ceil(total / size) + 1
 
 
+def test_units_are_encoded_in_small_lots():
+    """What the tokenizer returns for each unit takes far more memory than the ids that are kept."""
+    model = packing.BytePairTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    inner, lots = model._model, []
+
+    class Recorder:
+        def encode_batch_fast(self, units, **options):
+            lots.append(len(units))
+            return inner.encode_batch_fast(units, **options)
+
+    model._model = Recorder()
+    units = [f" unit{i}" for i in range(9_000)]
+    ids = [np.frombuffer(x, np.uint32).tolist() for x in model.unit_ids(units)]
+    assert sum(lots) == len(units) and max(lots) <= 2_000
+    assert ids == [inner.encode(u, add_special_tokens=False).ids for u in units]
+
+
 def test_reduction_is_never_worse_than_the_optimum():
     def optimum(sizes, room):
         best = len(sizes)
