@@ -488,3 +488,8 @@ def test_empty_table(docs, job):
 def test_identified_documents_are_not_joined_back(docs):
     plan = language_id.keep_identified(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
+
+
+def test_words_are_counted_and_looked_up_in_one_shuffle(docs):
+    plan = context_mixing.score_texts(docs, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "hashpartitioning(word" not in plan
